@@ -123,3 +123,10 @@ def most_common(df: DataFrame, keys: list[str], value: str, weight: str | None =
 def dense_rank_desc(df: DataFrame, partition: list[str], order: str, name: str = "rank") -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(F.desc(order))
     return df.withColumn(name, F.dense_rank().over(w).cast("int"))
+
+
+def most_common_label(counts: DataFrame, keys: list[str], label: str, count: str) -> DataFrame:
+    """Per group, the label with the largest count, ties to the lowest label (any
+    orderable type). ``counts`` is already aggregated, so the window runs on small groups."""
+    w = Window.partitionBy(*keys).orderBy(F.desc(count), F.col(label))
+    return counts.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")

@@ -55,8 +55,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/blotter-{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the checkpoint folder so a lost executor does not recompute
-    the whole history of an iterative job."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "stage"):
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, so later passes (and a retry after a lost executor) start from the stored rows
+    instead of recomputing the whole history. One job writes it; nothing is recomputed."""
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
