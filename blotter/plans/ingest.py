@@ -30,3 +30,15 @@ def latest_incident_versions(spark: SparkSession, data_dir: str, target: str | N
     target = target or scratch_path(spark, "latest-versions")
     feed = read_parquet_checked(spark, f"{data_dir.rstrip('/')}/incident_reports.parquet", FEED_SCHEMA)
     return writers.upsert_newest(spark, feed, target)
+
+
+INCIDENT_INGEST_SQL = "SELECT DISTINCT * FROM incident_reports"
+
+YEARLY_EXTRACT_MERGE_SQL = "SELECT * FROM incident_reports"
+
+LATEST_INCIDENT_VERSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM incident_reports),
+m AS (SELECT incident_number, offense_code, max(extract_ts) AS mx FROM d GROUP BY ALL)
+SELECT d.* FROM d JOIN m ON d.incident_number IS NOT DISTINCT FROM m.incident_number
+  AND d.offense_code IS NOT DISTINCT FROM m.offense_code AND d.extract_ts = m.mx
+"""

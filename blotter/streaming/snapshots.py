@@ -1,0 +1,45 @@
+"""Versioned Parquet snapshots written from ``foreachBatch``.
+
+Micro-batch ``b`` writes snapshot ``v=b`` from the newest complete snapshot below it. A
+replayed batch (after a restart) rewrites the same snapshot from the same base, so the
+table never counts a batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def snapshot_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Complete snapshots (with a success marker) under ``root``, oldest first."""
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append((int(name[2:]), status.getPath().toString()))
+    return sorted(out)
+
+
+def latest_below(spark: SparkSession, root: str, version: int):
+    older = [v for v in snapshot_versions(spark, root) if v[0] < version]
+    return older[-1] if older else None
+
+
+def latest(spark: SparkSession, root: str):
+    versions = snapshot_versions(spark, root)
+    return versions[-1] if versions else None
+
+
+def write_snapshot(df: DataFrame, root: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/v={version}")
