@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from blotter.functions.draws import md5_draw
 from blotter.operators import encoding, metrics, splitting
@@ -376,3 +377,69 @@ SEVERITY_KNN_SQL = _vote_sql(
         "euclidean",
     )
 )
+
+
+# ---------------------------------------------------------------------------------------
+def approx_knn_severity(
+    spark: SparkSession, data_dir: str, k: int = 40, tables: int = 4, sample_queries: int = 256
+) -> DataFrame:
+    """Approximate 40-neighbour severity classification with locality-sensitive hashing,
+    for frames too large for the exact search.
+
+    Features are those of the exact job, standardised so no single code dominates the
+    hash. The bucket length comes from the exact k-th neighbour distance of a seeded
+    sample of test rows (a tuning step of bounded size). Candidate pairs come from
+    ``BucketedRandomProjectionLSH.approxSimilarityJoin``; each test row votes among its
+    k closest candidates, and a row with no candidate gets the commonest training label.
+    ``neighbours`` reports how many candidates voted, so callers can see the coverage.
+    """
+    from pyspark.ml.feature import BucketedRandomProjectionLSH, StandardScaler, VectorAssembler
+
+    frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
+    frame = cut_lineage(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
+    split = code_split(frame, fr.frame_features("severity", "all"), ~F.col("__test"), F.col("__test"))
+    assembler = VectorAssembler(inputCols=split.features, outputCol="raw")
+    scaler = StandardScaler(inputCol="raw", outputCol="vec", withMean=True, withStd=True).fit(
+        assembler.transform(split.train)
+    )
+    train = scaler.transform(assembler.transform(split.train)).select("tid", "vec", "label")
+    test = scaler.transform(assembler.transform(split.test)).select("qid", "vec")
+    # Radius estimate from the exact search on a bounded, seeded sample of test rows.
+    scaled_cols = [F.col("vec_arr")[i].alias(f"s{i}") for i in range(len(split.features))]
+    from pyspark.ml.functions import vector_to_array
+
+    tr_cols = train.select("tid", vector_to_array("vec").alias("vec_arr"), "label").select("tid", *scaled_cols, "label")
+    sample = (
+        test.select("qid", vector_to_array("vec").alias("vec_arr"))
+        .withColumn("__d", md5_draw(7, "qid"))
+        .orderBy("__d")
+        .limit(sample_queries)
+        .select("qid", *scaled_cols)
+    )
+    names = [f"s{i}" for i in range(len(split.features))]
+    exact = nearest_neighbors(sample, tr_cols, names, k, "euclidean")
+    radius = exact.groupBy("qid").agg(F.max("distance").alias("r")).agg(
+        F.percentile_approx("r", 0.5).alias("r")
+    ).first()["r"] or 1.0
+    lsh = BucketedRandomProjectionLSH(
+        inputCol="vec", outputCol="hashes", bucketLength=float(radius), numHashTables=tables, seed=42
+    ).fit(train)
+    pairs = lsh.approxSimilarityJoin(test, train, 2.0 * float(radius), distCol="distance").select(
+        F.col("datasetA.qid").alias("qid"), F.col("datasetB.label").alias("label"), "distance"
+    )
+    w = Window.partitionBy("qid").orderBy("distance")
+    near = pairs.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
+    votes = vote(near, "uniform")
+    found = near.groupBy("qid").agg(F.count(F.lit(1)).alias("neighbours"))
+    common = metrics.most_common_label(
+        split.train.groupBy("label").agg(F.count(F.lit(1)).alias("n")), [], "label", "n"
+    ).first()["label"]
+    out = split.test.select("qid", "incident_number", "offense_code", "label").join(votes, "qid", "left")
+    out = out.join(found, "qid", "left")
+    return out.select(
+        "incident_number",
+        "offense_code",
+        "label",
+        F.coalesce(F.col("prediction"), F.lit(common)).alias("prediction"),
+        F.coalesce(F.col("neighbours"), F.lit(0)).cast("long").alias("neighbours"),
+    )
