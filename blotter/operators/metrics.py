@@ -33,11 +33,14 @@ def zero_filled_confusion(counts: DataFrame, keys: list[str]) -> DataFrame:
 
     The grid is an equi-join of the small class table with itself on the group keys.
     """
-    classes = class_union(counts, keys)
-    grid = classes.select(*keys, F.col("cls").alias("label")).join(
-        classes.select(*keys, F.col("cls").alias("prediction")), keys
+    scoped = keys or ["__all"]
+    if not keys:
+        counts = counts.withColumn("__all", F.lit(0))
+    classes = class_union(counts, scoped)
+    grid = classes.select(*scoped, F.col("cls").alias("label")).join(
+        classes.select(*scoped, F.col("cls").alias("prediction")), scoped
     )
-    return grid.join(counts, keys + ["label", "prediction"], "left").select(
+    return grid.join(counts, scoped + ["label", "prediction"], "left").select(
         *keys, "label", "prediction", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")
     )
 
