@@ -443,3 +443,89 @@ def approx_knn_severity(
         F.coalesce(F.col("prediction"), F.lit(common)).alias("prediction"),
         F.coalesce(F.col("neighbours"), F.lit(0)).cast("long").alias("neighbours"),
     )
+
+
+def _weighted_vote_sql(nb: str, weights: str) -> str:
+    if weights == "uniform":
+        w = "1.0"
+    else:
+        w = "CASE WHEN has_zero THEN CASE WHEN distance = 0 THEN 1.0 ELSE 0.0 END ELSE 1.0 / distance END"
+    return f"""(
+  WITH z AS (SELECT *, max(CASE WHEN distance = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY qrid) = 1 AS has_zero FROM {nb}),
+  v AS (SELECT qrid, qlabel, neighbor_label, sum({w}) AS votes FROM z GROUP BY ALL),
+  b AS (SELECT *, row_number() OVER (PARTITION BY qrid ORDER BY votes DESC, neighbor_label COLLATE "C") AS rn FROM v)
+  SELECT qrid, qlabel, neighbor_label AS prediction FROM b WHERE rn = 1)"""
+
+
+def _variants_sql() -> str:
+    crime = _ids_frame_sql("crime_type")
+    parts = []
+    for metric in ("manhattan", "euclidean"):
+        nb = f"({_neighbors_sql(crime, _exact_split_sql(), FEATURE_SETS['all'], 40, metric)})"
+        for weights in ("uniform", "distance"):
+            parts.append(
+                f"SELECT '{metric}' AS metric, '{weights}' AS weights, CAST(count(*) AS BIGINT) AS test_rows, "
+                f"avg(CASE WHEN prediction = qlabel THEN 1.0 ELSE 0.0 END) AS accuracy FROM {_weighted_vote_sql(nb, weights)}"
+            )
+    return " UNION ALL ".join(parts)
+
+
+KNN_VARIANTS_SQL = _variants_sql()
+
+
+def _k_sweep_sql() -> str:
+    nb = _neighbors_sql(_ids_frame_sql("crime_type"), _exact_split_sql(), FEATURE_SETS["all"], max(K_SWEEP), "euclidean")
+    ks = ", ".join(str(k) for k in K_SWEEP)
+    return f"""
+WITH nb AS ({nb}),
+kk AS (SELECT unnest([{ks}]) AS k),
+v AS (SELECT k, qrid, qlabel, neighbor_label, count(*) AS votes FROM nb JOIN kk ON nb.rank <= kk.k GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY k, qrid ORDER BY votes DESC, neighbor_label COLLATE "C") AS rn FROM v)
+SELECT CAST(k AS INTEGER) AS k, 1 - avg(CASE WHEN neighbor_label = qlabel THEN 1.0 ELSE 0.0 END) AS error_rate,
+       avg(CASE WHEN neighbor_label = qlabel THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM b WHERE rn = 1 GROUP BY k
+"""
+
+
+KNN_K_SWEEP_SQL = _k_sweep_sql()
+
+
+def _band_frame_sql() -> str:
+    from blotter.plans.explore import GEO_SQL, RECORDS_SQL
+
+    band = """CASE WHEN offense_code >= 100 AND offense_code < 800 THEN 'Severe'
+            WHEN offense_code >= 800 AND offense_code < 3000 THEN 'Major'
+            WHEN offense_code >= 3000 AND offense_code < 3626 THEN 'Minor' END"""
+    return f"""
+SELECT incident_number, offense_code, lat, lon, district,
+       CAST(TRY_CAST(trim(reporting_area) AS INTEGER) AS INTEGER) AS reporting_area,
+       street, year, month, day_of_week, hour, label
+FROM (SELECT *, {band} AS label FROM ({RECORDS_SQL}) r0 WHERE ucr_part IS NOT NULL AND ucr_part <> 'Other') r
+WHERE {GEO_SQL} AND label IS NOT NULL AND TRY_CAST(trim(reporting_area) AS INTEGER) IS NOT NULL
+  AND district IS NOT NULL AND street IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+  AND day_of_week IS NOT NULL AND hour IS NOT NULL
+"""
+
+
+SEVERITY_BAND_KNN_SQL = _vote_sql(_neighbors_sql(_band_frame_sql(), _exact_split_sql(), FEATURE_SETS["all"], 40, "euclidean"))
+
+
+def _baseline_sql() -> str:
+    from blotter.plans.evaluation import _per_class_sql
+
+    parts = []
+    for target in ("severity", "crime_type"):
+        frame = _ids_frame_sql(target)
+        parts.append(
+            f"""SELECT '{target}' AS target, * FROM (
+  WITH f AS (SELECT * FROM ({frame})), sp AS ({_exact_split_sql()}),
+  p AS (SELECT label AS prediction FROM sp WHERE NOT is_test GROUP BY label ORDER BY count(*) DESC, label COLLATE "C" LIMIT 1),
+  s AS (SELECT 'x' AS run_id, sp.label, p.prediction FROM sp, p WHERE sp.is_test),
+  {_per_class_sql(["run_id"]).replace("CAST(prediction AS INTEGER)", "prediction").replace("f AS (SELECT *, CASE", "fc AS (SELECT *, CASE")}
+  SELECT (SELECT prediction FROM p) AS prediction, CAST(sum(support) AS BIGINT) AS test_rows,
+         sum(correct) / sum(support) AS accuracy, sum(f1 * support) / sum(support) AS weighted_f1 FROM fc)"""
+        )
+    return " UNION ALL ".join(parts)
+
+
+BASELINE_CLASSIFIER_SQL = _baseline_sql()

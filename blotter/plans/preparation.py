@@ -101,3 +101,18 @@ SELECT incident_number, offense_code, label,
        CAST((row_number() OVER (PARTITION BY label ORDER BY draw, incident_number COLLATE "C") - 1) % 5 AS INTEGER) AS fold
 FROM d
 """
+
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH f AS ({SEVERITY_FRAME_SQL}),
+dd AS (SELECT district AS v, row_number() OVER (ORDER BY district COLLATE "C") - 1 AS code
+       FROM (SELECT DISTINCT district FROM f)),
+dw AS (SELECT day_of_week AS v, row_number() OVER (ORDER BY day_of_week COLLATE "C") - 1 AS code
+       FROM (SELECT DISTINCT day_of_week FROM f)),
+nd AS (SELECT count(*) AS n FROM dd), nw AS (SELECT count(*) AS n FROM dw)
+SELECT f.district, f.day_of_week,
+       list_transform(range((SELECT n FROM nd)), lambda i: CASE WHEN i = dd.code THEN 1.0 ELSE 0.0 END) AS district_vec,
+       list_transform(range((SELECT n FROM nw)), lambda i: CASE WHEN i = dw.code THEN 1.0 ELSE 0.0 END) AS weekday_vec,
+       f.label
+FROM f JOIN dd ON f.district = dd.v JOIN dw ON f.day_of_week = dw.v
+"""

@@ -530,3 +530,84 @@ def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                 )
             )
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# ---------------------------------------------------------------------------------------
+# DuckDB statements of the remaining profiles.
+def _numeric_sql(field) -> str:
+    name, kind = field.name, field.dataType
+    if isinstance(kind, T.IntegerType):
+        return f"count({name})"
+    if isinstance(kind, T.DoubleType):
+        return (
+            f"count(*) FILTER (WHERE {name} IS NOT NULL AND NOT isnan({name}) "
+            f"AND {name} > -2147483649.0 AND {name} < 2147483648.0)"
+        )
+    if isinstance(kind, T.StringType):
+        t = f"regexp_replace({name}, '^\\s+|\\s+$', '', 'g')"
+        ip = f"regexp_extract({t}, '^[+-]?[0-9]*', 0)"
+        return (
+            f"count(*) FILTER (WHERE regexp_full_match({t}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') "
+            f"AND (regexp_full_match({ip}, '[+-]?') OR TRY_CAST({ip} AS INTEGER) IS NOT NULL))"
+        )
+    return "0"
+
+
+def _numeric_profile_sql() -> str:
+    from blotter.schema import FEED_SCHEMA
+
+    parts = []
+    for f in FEED_SCHEMA.fields:
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS total, "
+            f"CAST({_numeric_sql(f)} AS BIGINT) AS numeric FROM incident_reports"
+        )
+    return (
+        "SELECT column_name, total, numeric, total - numeric AS non_numeric, numeric = total AS all_numeric FROM ("
+        + " UNION ALL ".join(parts)
+        + ")"
+    )
+
+
+NUMERIC_PROFILE_SQL = _numeric_profile_sql()
+
+
+def _report_versions_sql() -> str:
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + CASE WHEN count({c}) < count(*) THEN 1 ELSE 0 END > 1 THEN '{c}' END"
+        for c in sorted(VERSIONED)
+    )
+    return f"""
+WITH d AS (SELECT DISTINCT * FROM incident_reports)
+SELECT incident_number, offense_code, CAST(count(*) AS BIGINT) AS versions, min(extract_ts) AS first_ts,
+       max(extract_ts) AS last_ts, list_filter([{flags}], lambda x: x IS NOT NULL) AS changed
+FROM d GROUP BY incident_number, offense_code HAVING count(*) >= 2
+"""
+
+
+REPORT_VERSIONS_SQL = _report_versions_sql()
+
+HEAVY_STREETS_SQL = f"""
+WITH r AS ({RECORDS_SQL}),
+c AS (SELECT street, count(*) AS n FROM r WHERE street IS NOT NULL GROUP BY street)
+SELECT street, CAST(n AS BIGINT) AS count_estimate FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
+"""
+
+
+def _feature_correlation_sql() -> str:
+    coded = ", ".join(
+        f"CAST(dense_rank() OVER (ORDER BY {c} COLLATE \"C\") - 1 AS DOUBLE) AS {c}" if c in _TEXT else f"CAST({c} AS DOUBLE) AS {c}"
+        for c in CORRELATED
+    )
+    parts = []
+    for a in CORRELATED:
+        for b in CORRELATED:
+            value = "1.0" if a == b else f"corr({a}, {b})"
+            parts.append(
+                f"SELECT '{a}' AS column_a, '{b}' AS column_b, "
+                f"CASE WHEN stddev_pop({a}) > 0 AND stddev_pop({b}) > 0 THEN {value} END AS corr FROM e"
+            )
+    return f"WITH e AS (SELECT {coded} FROM ({SEVERITY_FRAME_SQL})) " + " UNION ALL ".join(parts)
+
+
+FEATURE_CORRELATION_SQL = _feature_correlation_sql()
