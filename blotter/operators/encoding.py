@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from blotter.operators.lookup import broadcast_if_small
+from blotter.operators.lookup import BROADCAST_ROW_LIMIT
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -66,15 +66,16 @@ def apply_ordinal(
     Values missing from the dictionary (or null) get the number of distinct values of that
     column when ``unseen='count'``, or stay null with ``unseen='null'``.
     """
-    if unseen == "count" and sizes is None:
+    if sizes is None:
         sizes = dictionary_sizes(dictionary)
     out = df
     for c in columns:
-        d = broadcast_if_small(
-            dictionary.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}")
-            )
+        d = dictionary.where(F.col("column_name") == c).select(
+            F.col("value").alias(f"__v_{c}"), F.col("code").alias(f"__code_{c}")
         )
+        # The dictionary's size is already known, so the broadcast needs no extra count.
+        if sizes.get(c, 0) <= BROADCAST_ROW_LIMIT:
+            d = F.broadcast(d)
         out = out.join(d, out[c].cast("string") == d[f"__v_{c}"], "left").drop(f"__v_{c}")
         code = F.col(f"__code_{c}")
         if unseen == "count":

@@ -136,13 +136,14 @@ def _bucketize(df: DataFrame, edges: list[float], in_col: str, out_col: str) ->
     return b.transform(df).withColumn(out_col, F.col(out_col).cast("int"))
 
 
-def _widest(train: DataFrame, features: list[str]) -> str:
-    aggs = []
+def _widest(train: DataFrame, features: list[str]) -> tuple[str, int]:
+    """The feature with the widest range over the training rows, and the row count."""
+    aggs = [F.count(F.lit(1)).alias("__n")]
     for c in features:
         aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
     row = train.agg(*aggs).first()
     spans = {c: (row[f"hi_{c}"] - row[f"lo_{c}"]) if row[f"lo_{c}"] is not None else 0.0 for c in features}
-    return max(features, key=lambda c: (spans[c], -features.index(c)))
+    return max(features, key=lambda c: (spans[c], -features.index(c))), int(row["__n"])
 
 
 def nearest_neighbors(
@@ -169,8 +170,7 @@ def nearest_neighbors(
     t = train.select(F.col("tid").cast("long"), *feats, *payload)
     q = queries.select(F.col("qid").cast("long"), *feats)
 
-    n_train = t.count()
-    key = _widest(t, features)
+    key, n_train = _widest(t, features)
     edges = _band_edges(t, key, n_train, block_rows)
     t = _bucketize(t, edges, key, "band")
     q = _bucketize(q, edges, key, "band")
@@ -178,13 +178,14 @@ def nearest_neighbors(
     # Training blocks per band: a band with many rows is split into several blocks.
     band_sizes = t.groupBy("band").agg(F.count(F.lit(1)).alias("t_rows"))
     band_sizes = band_sizes.withColumn("t_blocks", F.ceil(F.col("t_rows") / F.lit(block_rows)).cast("int"))
-    band_sizes = cut_lineage(band_sizes)
-    t = t.join(broadcast_if_small(band_sizes.select("band", "t_blocks")), "band")
+    # One row per band, and there are at most MAX_BANDS + 1 bands: small by construction.
+    band_sizes = F.broadcast(band_sizes.cache())
+    t = t.join(band_sizes.select("band", "t_blocks"), "band")
     t = t.withColumn("t_block", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int")).drop("t_blocks")
     t = cut_lineage(t)
 
     # Phase 1: radius from the query's own band (one training block of it).
-    q1 = q.join(broadcast_if_small(band_sizes.select("band", "t_blocks")), "band", "left")
+    q1 = q.join(band_sizes.select("band", "t_blocks"), "band", "left")
     q1 = q1.withColumn(
         "t_block", F.pmod(F.xxhash64("qid"), F.coalesce(F.col("t_blocks"), F.lit(1))).cast("int")
     ).drop("t_blocks")
@@ -202,8 +203,7 @@ def nearest_neighbors(
 
     # Query blocks per band, from the number of queries routed to it.
     q_sizes = q2.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("q_blocks"))
-    blocks = cut_lineage(band_sizes.join(q_sizes, "band"))
-    small_blocks = broadcast_if_small(blocks.select("band", "t_blocks", "q_blocks"))
+    small_blocks = F.broadcast(band_sizes.join(q_sizes, "band").select("band", "t_blocks", "q_blocks").cache())
     q2 = q2.join(small_blocks, "band")
     q2 = q2.withColumn("t_block", F.explode(F.sequence(F.lit(0), F.col("t_blocks") - 1)))
     q2 = q2.withColumn("q_block", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int")).drop(

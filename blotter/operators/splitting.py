@@ -49,7 +49,11 @@ def positions(
     if n_rows is None:
         n_rows = df.count()
     bits = _bucket_bits(n_rows)
-    bucket = F.shiftright(F.col(draw), DRAW_BITS - bits) if bits else F.lit(0)
+    if bits == 0:
+        # Few rows: one window per partition key is small enough.
+        w0 = Window.partitionBy(*partition).orderBy(draw, *order)
+        return df.withColumn(name, (F.row_number().over(w0) - 1).cast("long"))
+    bucket = F.shiftright(F.col(draw), DRAW_BITS - bits)
     keyed = df.withColumn("__bucket", bucket.cast("long"))
     counts = keyed.groupBy(*partition, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -49,14 +49,20 @@ def code_split(frame: DataFrame, features: list[str], train_mask, test_mask) ->
         sizes = encoding.dictionary_sizes(dictionary)
         train = encoding.apply_ordinal(train, dictionary, text, sizes=sizes)
         test = encoding.apply_ordinal(test, dictionary, text, sizes=sizes)
-    return CodedSplit(
-        train=with_row_id(train, "tid"), test=with_row_id(test, "qid"), features=features
-    )
+    if "rid" in frame.columns:
+        # Ids were fixed when the frame was materialised.
+        return CodedSplit(train=train.withColumn("tid", F.col("rid")), test=test.withColumn("qid", F.col("rid")), features=features)
+    return CodedSplit(train=with_row_id(train, "tid"), test=with_row_id(test, "qid"), features=features)
+
+
+def _materialise_with_ids(frame: DataFrame) -> DataFrame:
+    """Materialise a frame with a unique ``rid`` per row; the stored ids stay fixed."""
+    return cut_lineage(frame.withColumn("rid", F.monotonically_increasing_id()))
 
 
 def _crime_frame(spark, data_dir, feature_set="all"):
     """The crime-type frame with record ids, materialised once for the passes that follow."""
-    return cut_lineage(fr.model_frame(read_feed(spark, data_dir), "crime_type", feature_set, keep_ids=True))
+    return _materialise_with_ids(fr.model_frame(read_feed(spark, data_dir), "crime_type", feature_set, keep_ids=True))
 
 
 def crime_type_split(spark: SparkSession, data_dir: str, feature_set="all", seed=42, test_share=0.1) -> CodedSplit:
@@ -90,7 +96,7 @@ def severity_knn(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Severity part of held-out records by majority vote of their 40 nearest training
     records (Euclidean). A record is held out when its seeded draw is 0 mod 10."""
     frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
-    frame = cut_lineage(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
+    frame = _materialise_with_ids(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
     features = fr.frame_features("severity", "all")
     split = code_split(frame, features, ~F.col("__test"), F.col("__test"))
     scored = _scored(split, predict(split, k, "euclidean", "uniform"))
@@ -257,7 +263,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, k: int = 40) -> D
 
 def severity_band_knn(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Severity band (Severe, Major, Minor) of held-out records by 40-neighbour kNN."""
-    frame = cut_lineage(fr.model_frame(read_feed(spark, data_dir), "severity_band", "all", keep_ids=True))
+    frame = _materialise_with_ids(fr.model_frame(read_feed(spark, data_dir), "severity_band", "all", keep_ids=True))
     frame = cut_lineage(splitting.exact_split(frame, 42, 0.1))
     split = code_split(frame, FEATURE_SETS["all"], F.col("split") == "train", F.col("split") == "test")
     scored = _scored(split, predict(split, k, "euclidean", "uniform"))
