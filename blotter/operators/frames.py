@@ -34,6 +34,16 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.select(*REPORT_COLUMNS).distinct()
 
 
+# Report columns that no model or report uses as a feature.
+UNUSED_COLUMNS = ["incident_number", "offense_description", "shooting", "occurred_on_date", "location"]
+
+
+def drop_unused(df: DataFrame) -> DataFrame:
+    """Drop the report columns that are never features (after de-duplication, so two
+    reports differing only in these columns stay two rows)."""
+    return df.drop(*UNUSED_COLUMNS)
+
+
 def in_bounds(lat: str = "lat", lon: str = "lon", lat_min: float = LAT_MIN, lon_max: float = LON_MAX) -> Column:
     """Inside the city bounds: lat > lat_min and lon < lon_max, neither null nor NaN."""
     la, lo = F.col(lat), F.col(lon)

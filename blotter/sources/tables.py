@@ -66,3 +66,11 @@ def read_csv_checked(spark: SparkSession, paths, schema: T.StructType, null_valu
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(paths)
+
+
+def read_feed_csv(spark: SparkSession, paths, null_value: str | None = "?") -> DataFrame:
+    """Read feed extracts delivered as CSV with a header (``?`` marks a missing value),
+    binding columns by name against the declared feed schema."""
+    from blotter.schema import FEED_SCHEMA
+
+    return read_csv_checked(spark, paths, FEED_SCHEMA, null_value=null_value)
