@@ -3,8 +3,9 @@
 Exact positions in a seeded order come from bucket offsets: the draw's leading bits pick a
 bucket, a small aggregation counts rows per bucket, a window over that small table turns
 the counts into offsets, and a row's position is its bucket's offset plus its rank inside
-the bucket. Windows therefore run over many small buckets, never over the whole table or
-a whole class.
+the bucket. Rows that tie on the whole order key (copies of one offense line, say) are
+further split by a hash of the row, so windows run over many small pieces, never over the
+whole table, a whole class or one large group of ties.
 """
 
 from __future__ import annotations
@@ -44,7 +45,16 @@ def positions(
     name: str = "position",
 ) -> DataFrame:
     """Add the 0-based ``position`` of each row within ``partition`` when rows are ordered
-    by ``draw`` (a non-negative 32-bit integer column) and then by ``order``."""
+    by ``draw`` (a non-negative 32-bit integer column) and then by ``order``; rows equal in
+    all of these are numbered in an arbitrary but fixed order.
+
+    Rows are first summarised per (order key, row-hash bucket), so a key shared by a large
+    share of all rows becomes several summary rows. Offsets of the summary rows come from
+    per-bucket sums and a running sum inside each draw bucket; a row's position is its
+    summary row's offset plus its rank inside that summary row (ordered by the row hash).
+    Every window therefore covers one bucket or one summary row, never a whole table,
+    class or tie group.
+    """
     partition = list(partition or [])
     if n_rows is None:
         n_rows = df.count()
@@ -53,17 +63,30 @@ def positions(
         # Few rows: one window per partition key is small enough.
         w0 = Window.partitionBy(*partition).orderBy(draw, *order)
         return df.withColumn(name, (F.row_number().over(w0) - 1).cast("long"))
-    bucket = F.shiftright(F.col(draw), DRAW_BITS - bits)
-    keyed = df.withColumn("__bucket", bucket.cast("long"))
-    counts = keyed.groupBy(*partition, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        *partition, "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
+    keys = partition + [draw] + list(order)
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << DRAW_BITS))
+    rows = df.withColumn("__h", row_hash).withColumn("__hb", F.shiftright(F.col("__h"), DRAW_BITS - bits))
+    summary = rows.groupBy(*keys, "__hb").agg(F.count(F.lit(1)).alias("__n"))
+    summary = summary.withColumn("__bucket", F.shiftright(F.col(draw), DRAW_BITS - bits))
+    per_bucket = summary.groupBy(*partition, "__bucket").agg(F.sum("__n").alias("__bn"))
+    before_bucket = Window.partitionBy(*partition).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    bucket_offsets = per_bucket.select(
+        *partition, "__bucket", F.coalesce(F.sum("__bn").over(before_bucket), F.lit(0)).alias("__boff")
     )
-    joined = keyed.join(broadcast_if_small(offsets), partition + ["__bucket"])
-    w = Window.partitionBy(*partition, "__bucket").orderBy(draw, *order)
-    return joined.withColumn(name, (F.col("__offset") + F.row_number().over(w) - 1).cast("long")).drop(
-        "__bucket", "__offset"
+    summary = summary.join(broadcast_if_small(bucket_offsets), partition + ["__bucket"])
+    before_row = (
+        Window.partitionBy(*partition, "__bucket")
+        .orderBy(draw, *order, "__hb")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summary = summary.select(
+        *keys, "__hb", (F.col("__boff") + F.coalesce(F.sum("__n").over(before_row), F.lit(0))).alias("__off")
+    )
+    cond = [rows[c].eqNullSafe(summary[c]) for c in keys] + [rows["__hb"] == summary["__hb"]]
+    joined = rows.join(summary, cond).select(rows["*"], summary["__off"])
+    inside = Window.partitionBy(*keys, "__hb").orderBy("__h")
+    return joined.withColumn(name, (F.col("__off") + F.row_number().over(inside) - 1).cast("long")).drop(
+        "__h", "__hb", "__off"
     )
 
 

@@ -120,7 +120,8 @@ def report_csv_export(spark: SparkSession, data_dir: str, target: str | None = N
     """Write the district ranking as CSV files with a header and return the rows read back."""
     target = target or scratch_path(spark, "district-ranking-csv")
     report = district_ranking(spark, data_dir)
-    return write_csv_report(report, target)
+    # The global rank leaves the rows in one partition; write them from several tasks.
+    return write_csv_report(report, target, partitions=spark.sparkContext.defaultParallelism)
 
 
 REPORT_CSV_EXPORT_SQL = DISTRICT_RANKING_SQL

@@ -24,10 +24,13 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def write_csv_report(df: DataFrame, target: str) -> DataFrame:
+def write_csv_report(df: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as CSV files with a header to a new folder and return the rows read back
     with the same schema. Fails if ``target`` exists. Leading and trailing spaces in text
-    survive the round trip."""
+    survive the round trip. ``partitions`` spreads a report that sits in one partition
+    (after a global ranking, say) over several writer tasks."""
+    if partitions:
+        df = df.repartition(partitions)
     writer = df.write.mode("errorifexists")
     for k, v in _CSV_KEEP_TEXT.items():
         writer = writer.option(k, v)

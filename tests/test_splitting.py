@@ -49,3 +49,16 @@ def test_test_count_is_exact():
     assert splitting.test_count(7360, 0.1) == 736
     assert splitting.test_count(7357, 0.1) == 736
     assert splitting.test_count(0, 0.1) == 0
+
+
+def test_positions_with_hot_tie_group(spark, monkeypatch):
+    monkeypatch.setattr(splitting, "ROWS_PER_BUCKET", 40)
+    # Made-up lines where one line holds a third of all rows (repeated versions).
+    rows = [(f"I{i:05d}", 100 + i % 3, f"v{i}") for i in range(2000)] + [("I99999", 500, f"w{i}") for i in range(1000)]
+    df = spark.createDataFrame(rows, "incident_number string, offense_code int, version string")
+    df = df.withColumn("d", splitting.line_draw(3))
+    got = splitting.positions(df, "d", ["incident_number"]).collect()
+    assert sorted(r["position"] for r in got) == list(range(3000))
+    ordered = sorted(got, key=lambda r: r["position"])
+    keys = [(r["d"], r["incident_number"]) for r in ordered]
+    assert keys == sorted(keys)
