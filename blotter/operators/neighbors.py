@@ -327,3 +327,86 @@ def jaccard_predict(
     schema = T.StructType([T.StructField("__p", T.LongType()), T.StructField("prediction", T.StringType())])
     decided = patterns.mapInPandas(lambda it: (decide(b) for b in it), schema)
     return qp.join(broadcast_if_small(decided), "__p").select("qid", "prediction")
+
+
+def approximate_neighbors(
+    queries: DataFrame,
+    train: DataFrame,
+    features: list[str],
+    k: int,
+    bucket_width: float,
+    tables: int = 6,
+    projections: int = 3,
+    seed: int = 42,
+    payload: list[str] | None = None,
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Approximate k nearest training rows (Euclidean) by p-stable locality-sensitive
+    hashing (Datar, Immorlica, Indyk and Mirrokni, 2004).
+
+    Each of ``tables`` hash tables keys a row by ``projections`` random Gaussian
+    projections, each cut into buckets of ``bucket_width``; rows sharing a key in any table
+    are candidates. Buckets are cut into blocks of bounded size like the exact search, each
+    (query block, training block) pair is searched in one pandas task, candidates found in
+    several tables count once, and each query keeps those within its k-th smallest
+    candidate distance. A query may find fewer than k candidates. Features should be on
+    comparable scales (standardise them first). Returns ``(qid, tid, *payload, distance,
+    rank)``.
+    """
+    payload = list(payload or [])
+    d = len(features)
+    rng = np.random.default_rng(seed)
+    planes = rng.standard_normal((tables, projections, d))
+    offsets = rng.uniform(0, bucket_width, (tables, projections))
+
+    def keys() -> F.Column:
+        per_table = []
+        for t in range(tables):
+            parts = []
+            for p in range(projections):
+                proj = sum(F.col(c) * F.lit(float(planes[t, p, j])) for j, c in enumerate(features))
+                parts.append(F.floor((proj + F.lit(float(offsets[t, p]))) / F.lit(float(bucket_width))).cast("long"))
+            per_table.append(F.struct(F.lit(t).alias("tbl"), F.array(*parts).alias("key")))
+        return F.explode(F.array(*per_table))
+
+    feats = [F.col(c).cast("double").alias(c) for c in features]
+    t = train.select(F.col("tid").cast("long"), *feats, *payload).withColumn("__k", keys())
+    t = t.select("tid", *features, *payload, F.col("__k.tbl").alias("tbl"), F.col("__k.key").alias("key"))
+    q = queries.select(F.col("qid").cast("long"), *feats).withColumn("__k", keys())
+    q = q.select("qid", *features, F.col("__k.tbl").alias("tbl"), F.col("__k.key").alias("key"))
+    t = cut_lineage(t)
+    sizes = t.groupBy("tbl", "key").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("t_blocks"))
+    q_sizes = q.groupBy("tbl", "key").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("q_blocks"))
+    blocks = sizes.join(q_sizes, ["tbl", "key"])
+    t2 = (
+        t.join(blocks, ["tbl", "key"])
+        .withColumn("t_block", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int"))
+        .withColumn("q_block", F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1)))
+        .drop("t_blocks", "q_blocks")
+    )
+    q2 = (
+        q.join(blocks, ["tbl", "key"])
+        .withColumn("t_block", F.explode(F.sequence(F.lit(0), F.col("t_blocks") - 1)))
+        .withColumn("q_block", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int"))
+        .withColumn("radius", F.lit(float("inf")))
+        .drop("t_blocks", "q_blocks")
+    )
+    payload_fields = [train.schema[c] for c in payload]
+    schema = T.StructType(
+        [
+            T.StructField("qid", T.LongType()),
+            T.StructField("tid", T.LongType()),
+            T.StructField("distance", T.DoubleType()),
+            *[T.StructField(f.name, f.dataType) for f in payload_fields],
+        ]
+    )
+    group = ["tbl", "key", "t_block", "q_block"]
+    found = (
+        q2.groupBy(*group)
+        .cogroup(t2.groupBy(*group))
+        .applyInPandas(_search_udf(features, payload, k, "euclidean"), schema)
+        .dropDuplicates(["qid", "tid"])
+    )
+    w = Window.partitionBy("qid").orderBy("distance")
+    ranked = found.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("qid", "tid", *payload, "distance", "rank")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from blotter.functions import labels, temporal
 from blotter.operators import frames as fr
 from blotter.operators.lookup import broadcast_if_small, code_categories
-from blotter.plans.explore import RECORDS_SQL
+from blotter.plans.explore import DAYLIGHT_SQL, RECORDS_SQL
 from blotter.plans.profiling import CRIME_TYPE_FRAME_SQL, SEVERITY_FRAME_SQL
 from blotter.session import scratch_path
 from blotter.sources.tables import read_feed, read_table
@@ -159,19 +159,11 @@ UNION ALL SELECT 'crime_type', 6, 'complete', CAST(count(*) FILTER (WHERE geo AN
 
 TIME_FEATURES_SQL = f"""
 SELECT incident_number, offense_code, month, hour,
-       CASE WHEN month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 THEN CAST({{daylight}} AS INTEGER) END AS day,
-       CASE WHEN month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 THEN 1 - CAST({{daylight}} AS INTEGER) END AS night,
+       CASE WHEN month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 THEN CAST({DAYLIGHT_SQL} AS INTEGER) END AS day,
+       CASE WHEN month BETWEEN 1 AND 12 AND hour BETWEEN 0 AND 23 THEN 1 - CAST({DAYLIGHT_SQL} AS INTEGER) END AS night,
        CAST(CASE WHEN month BETWEEN 3 AND 5 THEN 0 WHEN month BETWEEN 6 AND 8 THEN 1
             WHEN month BETWEEN 9 AND 10 THEN 2 WHEN month IN (11, 12, 1, 2) THEN 3 END AS INTEGER) AS season,
        CASE WHEN hour BETWEEN 0 AND 23 THEN CAST(floor(hour / 4) + 1 AS INTEGER) END AS day_slot
 FROM ({RECORDS_SQL}) r
 """
 
-
-def _fill_daylight():
-    from blotter.plans.explore import DAYLIGHT_SQL
-
-    return TIME_FEATURES_SQL.replace("{daylight}", DAYLIGHT_SQL)
-
-
-TIME_FEATURES_SQL = _fill_daylight()

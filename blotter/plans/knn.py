@@ -16,7 +16,10 @@ from pyspark.sql.window import Window
 from blotter.functions.draws import md5_draw
 from blotter.operators import encoding, metrics, splitting
 from blotter.operators import frames as fr
-from blotter.operators.neighbors import jaccard_predict, nearest_neighbors, vote, with_row_id
+from blotter.operators.neighbors import approximate_neighbors, jaccard_predict, nearest_neighbors, vote, with_row_id
+from blotter.plans.evaluation import _per_class_sql
+from blotter.plans.explore import GEO_SQL, RECORDS_SQL
+from blotter.plans.profiling import SEVERITY_FRAME_SQL, _crime_type_frame_sql
 from blotter.schema import FEATURE_SETS, FEATURE_SET_ORDER, STRING_FEATURES
 from blotter.session import cut_lineage
 from blotter.sources.tables import read_feed
@@ -361,8 +364,6 @@ SELECT incident_number, offense_code, qlabel AS label, neighbor_label AS predict
 
 
 def _ids_frame_sql(target: str) -> str:
-    from blotter.plans.profiling import SEVERITY_FRAME_SQL, _crime_type_frame_sql
-
     if target == "crime_type":
         return _crime_type_frame_sql("incident_number, offense_code,")
     return SEVERITY_FRAME_SQL.replace("SELECT lat, lon,", "SELECT incident_number, offense_code, lat, lon,", 1)
@@ -387,54 +388,42 @@ SEVERITY_KNN_SQL = _vote_sql(
 
 # ---------------------------------------------------------------------------------------
 def approx_knn_severity(
-    spark: SparkSession, data_dir: str, k: int = 40, tables: int = 4, sample_queries: int = 256
+    spark: SparkSession, data_dir: str, k: int = 40, tables: int = 6, projections: int = 3, sample_queries: int = 256
 ) -> DataFrame:
     """Approximate 40-neighbour severity classification with locality-sensitive hashing,
     for frames too large for the exact search.
 
-    Features are those of the exact job, standardised so no single code dominates the
-    hash. The bucket length comes from the exact k-th neighbour distance of a seeded
-    sample of test rows (a tuning step of bounded size). Candidate pairs come from
-    ``BucketedRandomProjectionLSH.approxSimilarityJoin``; each test row votes among its
-    k closest candidates, and a row with no candidate gets the commonest training label.
-    ``neighbours`` reports how many candidates voted, so callers can see the coverage.
+    Split and coding are those of the exact job; features are then standardised with the
+    training rows' mean and deviation so that no single code dominates the hashes. The
+    bucket width is twice the median exact k-th neighbour distance of a seeded sample of
+    ``sample_queries`` test rows (a tuning step of bounded size). Every test row is
+    scored: it votes among its approximate neighbours, and a row whose buckets hold no
+    training row gets the commonest training label. ``neighbours`` says how many
+    candidates voted, so callers can see the coverage.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, StandardScaler, VectorAssembler
-
     frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
-    frame = cut_lineage(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
+    frame = _materialise_with_ids(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
     split = code_split(frame, fr.frame_features("severity", "all"), ~F.col("__test"), F.col("__test"))
-    assembler = VectorAssembler(inputCols=split.features, outputCol="raw")
-    scaler = StandardScaler(inputCol="raw", outputCol="vec", withMean=True, withStd=True).fit(
-        assembler.transform(split.train)
-    )
-    train = scaler.transform(assembler.transform(split.train)).select("tid", "vec", "label")
-    test = scaler.transform(assembler.transform(split.test)).select("qid", "vec")
-    # Radius estimate from the exact search on a bounded, seeded sample of test rows.
-    scaled_cols = [F.col("vec_arr")[i].alias(f"s{i}") for i in range(len(split.features))]
-    from pyspark.ml.functions import vector_to_array
-
-    tr_cols = train.select("tid", vector_to_array("vec").alias("vec_arr"), "label").select("tid", *scaled_cols, "label")
-    sample = (
-        test.select("qid", vector_to_array("vec").alias("vec_arr"))
-        .withColumn("__d", md5_draw(7, "qid"))
-        .orderBy("__d")
-        .limit(sample_queries)
-        .select("qid", *scaled_cols)
+    stats = split.train.agg(
+        *[F.avg(c).alias(f"m_{c}") for c in split.features], *[F.stddev_pop(c).alias(f"s_{c}") for c in split.features]
+    ).first()
+
+    def scaled(df):
+        cols = []
+        for c in split.features:
+            sd = stats[f"s_{c}"] or 1.0
+            cols.append(((F.col(c) - F.lit(float(stats[f"m_{c}"] or 0.0))) / F.lit(float(sd))).alias(c))
+        return cols
+
+    train = split.train.select("tid", *scaled(split.train), "label")
+    test = split.test.select("qid", *scaled(split.test))
+    sample = test.withColumn("__d", md5_draw(7, "qid")).orderBy("__d").limit(sample_queries).drop("__d")
+    exact = nearest_neighbors(sample, train, split.features, k, "euclidean")
+    radius = exact.groupBy("qid").agg(F.max("distance").alias("r")).agg(F.percentile_approx("r", 0.5)).first()[0]
+    width = 2.0 * float(radius or 1.0)
+    near = approximate_neighbors(
+        test, train, split.features, k, width, tables=tables, projections=projections, payload=["label"]
     )
-    names = [f"s{i}" for i in range(len(split.features))]
-    exact = nearest_neighbors(sample, tr_cols, names, k, "euclidean")
-    radius = exact.groupBy("qid").agg(F.max("distance").alias("r")).agg(
-        F.percentile_approx("r", 0.5).alias("r")
-    ).first()["r"] or 1.0
-    lsh = BucketedRandomProjectionLSH(
-        inputCol="vec", outputCol="hashes", bucketLength=float(radius), numHashTables=tables, seed=42
-    ).fit(train)
-    pairs = lsh.approxSimilarityJoin(test, train, 2.0 * float(radius), distCol="distance").select(
-        F.col("datasetA.qid").alias("qid"), F.col("datasetB.label").alias("label"), "distance"
-    )
-    w = Window.partitionBy("qid").orderBy("distance")
-    near = pairs.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= k)
     votes = vote(near, "uniform")
     found = near.groupBy("qid").agg(F.count(F.lit(1)).alias("neighbours"))
     common = metrics.most_common_label(
@@ -497,8 +486,6 @@ KNN_K_SWEEP_SQL = _k_sweep_sql()
 
 
 def _band_frame_sql() -> str:
-    from blotter.plans.explore import GEO_SQL, RECORDS_SQL
-
     band = """CASE WHEN offense_code >= 100 AND offense_code < 800 THEN 'Severe'
             WHEN offense_code >= 800 AND offense_code < 3000 THEN 'Major'
             WHEN offense_code >= 3000 AND offense_code < 3626 THEN 'Minor' END"""
@@ -517,8 +504,6 @@ SEVERITY_BAND_KNN_SQL = _vote_sql(_neighbors_sql(_band_frame_sql(), _exact_split
 
 
 def _baseline_sql() -> str:
-    from blotter.plans.evaluation import _per_class_sql
-
     parts = []
     for target in ("severity", "crime_type"):
         frame = _ids_frame_sql(target)

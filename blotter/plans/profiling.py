@@ -14,8 +14,8 @@ from blotter.functions import temporal
 from blotter.operators.encoding import apply_ordinal, ordinal_dictionary
 from blotter.operators.frames import distinct_records, in_bounds, model_frame
 from blotter.operators.lookup import broadcast_if_small
-from blotter.plans.explore import GEO_SQL, RECORDS_SQL
-from blotter.schema import FEED_COLUMNS, REPORT_COLUMNS
+from blotter.plans.explore import CRIME_TYPE_CASE_SQL, GEO_SQL, RECORDS_SQL
+from blotter.schema import FEED_COLUMNS, FEED_SCHEMA, REPORT_COLUMNS
 from blotter.sources.tables import read_feed, read_table
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -462,8 +462,6 @@ WHERE {GEO_SQL} AND ucr_part IN ('Part One', 'Part Two', 'Part Three')
 
 
 def _crime_type_frame_sql(extra_cols: str = "") -> str:
-    from blotter.plans.explore import CRIME_TYPE_CASE_SQL
-
     return f"""
 SELECT {extra_cols} lat, lon, district, CAST(TRY_CAST(trim(reporting_area) AS INTEGER) AS INTEGER) AS reporting_area,
        street, year, month, day_of_week, hour, label
@@ -554,8 +552,6 @@ def _numeric_sql(field) -> str:
 
 
 def _numeric_profile_sql() -> str:
-    from blotter.schema import FEED_SCHEMA
-
     parts = []
     for f in FEED_SCHEMA.fields:
         parts.append(

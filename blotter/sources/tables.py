@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from blotter.schema import TABLE_SCHEMAS
+from blotter.schema import FEED_SCHEMA, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -71,6 +71,4 @@ def read_csv_checked(spark: SparkSession, paths, schema: T.StructType, null_valu
 def read_feed_csv(spark: SparkSession, paths, null_value: str | None = "?") -> DataFrame:
     """Read feed extracts delivered as CSV with a header (``?`` marks a missing value),
     binding columns by name against the declared feed schema."""
-    from blotter.schema import FEED_SCHEMA
-
     return read_csv_checked(spark, paths, FEED_SCHEMA, null_value=null_value)

@@ -99,3 +99,28 @@ def test_bad_arguments(spark):
         nb.nearest_neighbors(df, df, ["a"], 0)
     with pytest.raises(ValueError):
         nb.nearest_neighbors(df, df, ["a"], 3, "cosine")
+
+
+def test_lsh_neighbours_are_true_distances_with_good_recall(spark):
+    rng = np.random.default_rng(8)
+    # Made-up clustered points on comparable scales.
+    centres = rng.normal(0, 5, (10, 3))
+    T = centres[rng.integers(0, 10, 1500)] + rng.normal(0, 0.5, (1500, 3))
+    Q = centres[rng.integers(0, 10, 80)] + rng.normal(0, 0.5, (80, 3))
+    cols = ["a", "b", "c"]
+    train = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(T)], "tid long, a double, b double, c double")
+    queries = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(Q)], "qid long, a double, b double, c double")
+    got = nb.approximate_neighbors(queries, train, cols, 10, bucket_width=2.0, tables=8, projections=2, block_rows=200).collect()
+    want = _brute(Q, T, 10, "euclidean")
+    hits = total = 0
+    for r in got:
+        d = float(np.sqrt(((Q[r["qid"]] - T[r["tid"]]) ** 2).sum()))
+        assert abs(d - r["distance"]) < 1e-9
+    found = {}
+    for r in got:
+        found.setdefault(r["qid"], set()).add(r["tid"])
+    for q, pairs in want.items():
+        truth = {j for j, _ in pairs}
+        hits += len(truth & found.get(q, set()))
+        total += len(truth)
+    assert hits / total > 0.8
