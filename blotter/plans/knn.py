@@ -132,19 +132,18 @@ def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
 def knn_variants(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Test accuracy of crime-type kNN for each distance metric and vote weighting.
 
-    Neighbours are searched once per metric and shared by both weightings.
+    Neighbours are searched once per metric and shared by both weightings; the four
+    scores are small and computed before the cached neighbour table is released.
     """
     split = crime_type_split(spark, data_dir)
-    out = None
+    rows = []
     for metric in ("manhattan", "euclidean"):
-        nb = nearest_neighbors(split.test, split.train, split.features, k, metric, payload=["label"])
-        nb = nb.cache()
+        nb = nearest_neighbors(split.test, split.train, split.features, k, metric, payload=["label"]).cache()
         for weights in ("uniform", "distance"):
-            acc = _accuracy(_scored(split, vote(nb, weights))).select(
-                F.lit(metric).alias("metric"), F.lit(weights).alias("weights"), "test_rows", "accuracy"
-            )
-            out = acc if out is None else out.unionByName(acc)
-    return out
+            acc = _accuracy(_scored(split, vote(nb, weights))).first()
+            rows.append((metric, weights, int(acc["test_rows"]), float(acc["accuracy"])))
+        nb.unpersist()
+    return spark.createDataFrame(rows, "metric string, weights string, test_rows bigint, accuracy double")
 
 
 K_SWEEP = list(range(5, 100, 5))
@@ -194,6 +193,8 @@ def _cv_accuracy(spark, data_dir, grid, n_folds=3, k=40):
                 preds = vote(metrics_done[metric], weights)
             acc = _accuracy(_scored(split, preds)).first()["accuracy"]
             results.append((metric, weights, fold, float(acc) if acc is not None else None))
+        for cached in metrics_done.values():
+            cached.unpersist()
     return results
 
 
