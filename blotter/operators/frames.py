@@ -2,9 +2,8 @@
 
 The pipeline is: distinct records over the 17 report columns (delivery metadata ignored),
 then the city-bounds filter, the label rule of the target, the reporting-area rule and the
-completeness rule. Which filters run depends on the chosen features, as in the original
-study: the bounds filter only when a coordinate is a feature, the area rule only when the
-reporting area is one.
+completeness rule. Which filters run depends on the chosen features: the bounds filter
+only when a coordinate is a feature, the area rule only when the reporting area is one.
 """
 
 from __future__ import annotations
