@@ -11,17 +11,14 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
+    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows;
+    a larger table is joined by shuffling.
 
-    The table is cached while it is counted, so the check and the join compute it once;
-    a table found too large is released again and joined by shuffling.
+    The count stops early (``limit``) and nothing is cached, so a long session that runs
+    many jobs does not accumulate lookup tables in memory.
     """
-    cached = df.cache()
-    n = cached.count()
-    if n <= max_rows:
-        return F.broadcast(cached)
-    cached.unpersist()
-    return df
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
 
 
 def code_categories(codes: DataFrame, taxonomy: DataFrame, criminal_only: bool = False) -> DataFrame:

@@ -179,7 +179,7 @@ def nearest_neighbors(
     band_sizes = t.groupBy("band").agg(F.count(F.lit(1)).alias("t_rows"))
     band_sizes = band_sizes.withColumn("t_blocks", F.ceil(F.col("t_rows") / F.lit(block_rows)).cast("int"))
     # One row per band, and there are at most MAX_BANDS + 1 bands: small by construction.
-    band_sizes = F.broadcast(band_sizes.cache())
+    band_sizes = F.broadcast(band_sizes)
     t = t.join(band_sizes.select("band", "t_blocks"), "band")
     t = t.withColumn("t_block", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int")).drop("t_blocks")
     t = cut_lineage(t)
@@ -203,7 +203,7 @@ def nearest_neighbors(
 
     # Query blocks per band, from the number of queries routed to it.
     q_sizes = q2.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("q_blocks"))
-    small_blocks = F.broadcast(band_sizes.join(q_sizes, "band").select("band", "t_blocks", "q_blocks").cache())
+    small_blocks = F.broadcast(band_sizes.join(q_sizes, "band").select("band", "t_blocks", "q_blocks"))
     q2 = q2.join(small_blocks, "band")
     q2 = q2.withColumn("t_block", F.explode(F.sequence(F.lit(0), F.col("t_blocks") - 1)))
     q2 = q2.withColumn("q_block", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int")).drop(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.plans.frames import TRANSACTIONS_EXPORT_SQL, transactions
+from blotter.session import cut_lineage
 from blotter.sources.tables import read_feed
 
 ITEM_COLUMNS = ["district", "street", "day_of_week", "offense_code_group", "label", "month_token", "slot_token"]
@@ -28,7 +29,7 @@ def basket(rows: DataFrame, columns=ITEM_COLUMNS) -> DataFrame:
 
 
 def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
-    baskets = basket(transactions(read_feed(spark, data_dir))).cache()
+    baskets = cut_lineage(basket(transactions(read_feed(spark, data_dir))), "baskets")
     n = baskets.count()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     return model, n, baskets
