@@ -74,5 +74,18 @@ def slot_token(hour="hour") -> Column:
 
 
 def event_time(occurred="occurred_on_date") -> Column:
-    """The event time: the first 19 characters of the occurrence text read as UTC."""
-    return F.to_timestamp(F.substring(_c(occurred), 1, 19), "yyyy-MM-dd HH:mm:ss")
+    """The event time: the first 19 characters of the occurrence text read as UTC, whatever
+    the session's time zone."""
+    text = F.concat(F.substring(_c(occurred), 1, 19), F.lit("Z"))
+    return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ssX")
+
+
+def utc_date(ts) -> Column:
+    """Calendar date of an instant in UTC, independent of the session's time zone."""
+    days = F.floor(F.unix_seconds(_c(ts)) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_hour_start(ts) -> Column:
+    """Start of the UTC hour holding an instant."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(_c(ts)) / F.lit(3600)) * F.lit(3600))

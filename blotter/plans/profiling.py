@@ -259,7 +259,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     lag = _lag_seconds()
     day = 86400.0
     return (
-        rows.groupBy(F.trunc(F.to_date(F.col("extract_ts")), "month").alias("extract_month"))
+        rows.groupBy(F.trunc(temporal.utc_date("extract_ts"), "month").alias("extract_month"))
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(lag > day).alias("late_1d"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.temporal import event_time
+from blotter.functions.temporal import event_time, utc_hour_start
 from blotter.schema import FEED_SCHEMA
 from blotter.session import scratch_path
 from blotter.streaming import snapshots
@@ -31,7 +31,7 @@ def _merge_batch(counts_root: str, quarantine_root: str, late_limit: str):
         quarantined = rows.where(late | F.col("event_ts").isNull())
         quarantined.drop("event_ts").write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
         accepted = rows.where(~late & F.col("district").isNotNull())
-        fresh = accepted.groupBy("district", F.date_trunc("hour", "event_ts").alias("hour_start")).agg(
+        fresh = accepted.groupBy("district", utc_hour_start("event_ts").alias("hour_start")).agg(
             F.count(F.lit(1)).alias("incidents")
         )
         base = snapshots.latest_below(spark, counts_root, batch_id)
