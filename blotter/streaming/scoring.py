@@ -15,6 +15,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionT
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter.functions import labels as lab
 from blotter.operators import encoding, splitting
@@ -115,5 +116,6 @@ def stream_severity_scoring(spark: SparkSession, data_dir: str, work: str | None
         feed_stream(spark, feed_glob(data_dir), files_per_batch=1), model_dir, f"{work}/scored", f"{work}/checkpoint"
     )
     run_to_end(query)
-    schema = FEED_SCHEMA.add("predicted_part", "string")
+    # A new schema: StructType.add would change the shared feed schema in place.
+    schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("predicted_part", T.StringType())])
     return spark.read.schema(schema).parquet(f"{work}/scored")

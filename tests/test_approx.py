@@ -51,3 +51,10 @@ def test_stream_scoring_covers_every_row(spark, sf0001, tmp_dir):
     parts = {r[0] for r in out.select("predicted_part").distinct().collect()}
     assert parts <= {None, "Part One", "Part Two", "Part Three"}
     assert parts - {None}
+
+
+def test_scoring_leaves_feed_schema_alone(spark, sf0001, tmp_dir):
+    from blotter.schema import FEED_COLUMNS, FEED_SCHEMA
+
+    scoring.stream_severity_scoring(spark, sf0001, work=tmp_dir + "/scoring2")
+    assert FEED_SCHEMA.fieldNames() == FEED_COLUMNS
