@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def deal(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:

@@ -104,7 +104,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, slice_bytes: int = 4 << 20) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, offsets: np.ndarray, slice_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a text column, and the number of words before each row."""
     hashes, before = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     for row, end in slices(offsets, slice_bytes):
