@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.hashing import mix, run_hashes, prefix_sums, slices, text_bytes, word_hashes
@@ -135,20 +135,18 @@ def connected(edges: DataFrame) -> DataFrame:
         last = state
 
 
-def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """One row for each input row: doc_id and class_id, the smallest doc_id of its class.
+def _id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
 
-    Two documents are linked when their bags of five-word shingles have a weighted Jaccard
-    similarity of 0.8 or more, letter case aside; linked documents are in one class. Texts
-    without words, null ones among them, are only linked to texts that equal them. Rows
-    without a doc_id count as the last ones, and have no class_id if nothing else is in their
-    class. Other columns are ignored. Equal texts are told by a 64-bit hash.
-    """
+
+def _node() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """(node, doc_id, label) of each distinct text: its hash, smallest doc_id and class."""
     spark = docs.sparkSession
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("node", F.xxhash64("text"))
+    rows = docs.select(_id().alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), _node().alias("node"))
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     spots = cut_lineage(rows.select("node", "text").mapInArrow(_bands, "node long, bucket long").distinct(), "bands")
     several = lambda table, value: (
@@ -176,11 +174,34 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         rest = rest.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         spots = cut_lineage(rest.join(several(rest, "label"), "bucket").select("node", "bucket"), "groups")
         leaders *= 2
-    classed = nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    first = classed.groupBy("label").agg(F.min("doc_id").alias("class_id"))
-    classes = classed.join(first, "label").select("node", "class_id")
+    return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def near_duplicate_classes(docs: DataFrame) -> DataFrame:
+    """One row for each input row: doc_id and class_id, the smallest doc_id of its class.
+
+    Two documents are linked when their bags of five-word shingles have a weighted Jaccard
+    similarity of 0.8 or more, letter case aside; linked documents are in one class. Texts
+    without words, null ones among them, are only linked to texts that equal them. Rows
+    without a doc_id count as the last ones, and have no class_id if nothing else is in their
+    class. Other columns are ignored. Equal texts are told by a 64-bit hash.
+    """
+    classes = _classes(docs)
+    first = classes.groupBy("label").agg(F.min("doc_id").alias("class_id"))
+    classes = classes.join(first, "label").select("node", "class_id")
     known = lambda c: F.when(F.col(c) != LAST_ID, F.col(c)).alias(c)
-    return rows.select("doc_id", "node").join(classes, "node").select(known("doc_id"), known("class_id"))
+    return docs.select(_id().alias("doc_id"), _node().alias("node")).join(classes, "node").select(known("doc_id"), known("class_id"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one row of each class of ``near_duplicate_classes``, that with the smallest doc_id.
+
+    All columns are kept as they are.
+    """
+    first = _classes(docs).groupBy("label").agg(F.min(F.struct("doc_id", "node")).alias("first"))
+    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"))
+    rows = docs.withColumns({"_id": _id(), "_node": _node()}).join(first, ["_id", "_node"])
+    return rows.dropDuplicates(["_id", "_node"]).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
