@@ -23,13 +23,14 @@ from blotter.llm.hashing import slices, text_bytes, word_hashes
 from blotter.session import cut_lineage
 
 Key = tuple[pa.Scalar, ...]
-ORDER = 4
+ORDER = 5
 # Bytes that never occur in UTF-8 mark what stands before and after a text.
 START, END = 0xFE, 0xFF
 SYMBOLS = 256
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 SLICE_BYTES = 1 << 20
+BUCKET_BYTES = 16 << 20
 END_WORD = 0  # stands for the end of a document among word hashes
 
 
@@ -189,7 +190,7 @@ def score_texts(docs: DataFrame, model: DataFrame, words: DataFrame) -> DataFram
         n, logs, known, scores = map(np.concatenate, zip(*out, strict=True))
         return pa.table({"doc_id": table["doc_id"], "n": n, "known": known.astype(np.int64), "logs": logs, "score": scores})
 
-    dealt = deal(docs)
+    dealt = deal(docs, BUCKET_BYTES)
     asked = dealt.groupBy("bucket").applyInArrow(ask, "bucket int, is_run boolean, asked long")
     context = lambda run: F.shiftright(run, 8).bitwiseAND(0xFFFF)
     runs = (

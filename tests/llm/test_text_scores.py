@@ -64,7 +64,7 @@ def test_probabilities_sum_to_one():
     runs, n = np.unique(byte_runs(data, np.array([0, len(data)]))[0], return_counts=True)
     low, at = np.unique(runs & np.uint64(0xFFFF), return_inverse=True)
     low = low, np.bincount(at, n).astype(float)
-    for context in (b"abra", b"zzra", b"zzzz"):
+    for context in (b"cabra", b"zzzra", b"zzzzz"):
         asked = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
         same = (runs >> np.uint64(8)) & np.uint64(0xFFFF) == int.from_bytes(context[-2:], "big")
         assert math.isclose((10 ** run_scores(runs[same], n[same].astype(float), low, asked)).sum(), 1, rel_tol=1e-9)
