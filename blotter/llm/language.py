@@ -32,13 +32,14 @@ UNKNOWN = "und"
 PLAIN = np.full(256, 32, np.uint8)
 PLAIN[128:] = np.arange(128, 256)
 PLAIN[97:123] = PLAIN[65:91] = np.arange(97, 123)
+ONE, TWO, CODES = 1 << 24, (1 << 24) + (1 << 8), (1 << 24) + (1 << 8) + (1 << 16)
 
 
 def grams(text: np.ndarray) -> np.ndarray:
     """Codes of all n-grams of one to three bytes; the length is part of the code."""
     plain = np.concatenate([[32], PLAIN[text], [32]]).astype(np.int64)
     two = plain[:-1] << 8 | plain[1:]
-    return np.concatenate([plain | 1 << 24, two | 1 << 25, two[:-1] << 8 | plain[2:]])
+    return np.concatenate([plain + ONE, two + TWO, two[:-1] << 8 | plain[2:]])
 
 
 @dataclass
@@ -58,7 +59,7 @@ class LanguageModel:
         return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
 
     def places(self) -> np.ndarray:
-        places = np.full((1 << 25) + (1 << 16), len(self.codes), np.int32)
+        places = np.full(CODES, len(self.codes), np.int32)
         places[self.codes] = np.arange(len(self.codes))
         return places
 
@@ -100,7 +101,10 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
             pieces.append(text[at : at + size])
             owners.append(k)
     landmarks = model.presence([texts[k] for k in marks], places)
-    between, within = model.presence(pieces, places) @ landmarks.T, landmarks @ landmarks.T
+    between = np.concatenate([
+        model.presence(pieces[k : k + ROWS_AT_ONCE], places) @ landmarks.T for k in range(0, len(pieces), ROWS_AT_ONCE)
+    ])
+    within = landmarks @ landmarks.T
     target = np.where(names[owners][:, None] == np.array(languages, object)[None, :], 1.0, -1.0)
     between, within = between.astype(float), within.astype(float)
     system = between.T @ between + RIDGE * len(pieces) * within / len(marks) + 1e-6 * np.eye(len(marks))
