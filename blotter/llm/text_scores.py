@@ -67,6 +67,38 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where(keys[at] == wanted, values[at], 0)
 
 
+class Lookup:
+    """Values by 64-bit key in an open-addressed table, for many keys at a time."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        bits = max(4, int(2 * len(keys)).bit_length())
+        self.shift, self.last = np.uint64(64 - bits), np.int64((1 << bits) - 1)
+        self.rows = np.full(1 << bits, len(keys))  # the free places
+        self.keys, self.values = np.append(keys, np.uint64(0)), np.append(values, 0.0)
+        open_, at = np.arange(len(keys)), self.place(keys)
+        while len(open_):
+            free = self.rows[at] == len(keys)
+            self.rows[at[free]] = open_[free]  # of several for one place the last one stays
+            open_, at = (x[self.rows[at] != open_] for x in (open_, at))
+            at = at + 1 & self.last
+        self.table = self.keys[self.rows]
+
+    def place(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        """The values of keys, 0 where a key is missing."""
+        at = self.place(keys)
+        out = self.rows[at]
+        open_ = np.flatnonzero((self.table[at] != keys) & (out < len(self.keys) - 1))
+        while len(open_):
+            step = at[open_] + 1 & self.last
+            at[open_] = step
+            out[open_] = self.rows[step]
+            open_ = open_[(self.table[step] != keys[open_]) & (self.rows[step] < len(self.keys) - 1)]
+        return self.values[out]
+
+
 def run_scores(runs: np.ndarray, counts: np.ndarray, low: tuple[np.ndarray, np.ndarray], asked: np.ndarray) -> np.ndarray:
     """log10 probability of the last byte of each asked run, given the bytes before it.
 
@@ -150,19 +182,20 @@ def score_texts(docs: DataFrame, model: DataFrame, words: DataFrame) -> DataFram
     low = pairs.toArrow()
     low = low["run"].to_numpy().astype(np.uint64), low["n"].to_numpy().astype(float)
 
-    def ask(key: Key, table: pa.Table) -> pa.Table:
+    def ask_runs(key: Key, table: pa.Table) -> pa.Table:
         data, offsets = text_bytes(table["text"])
         runs = [np.zeros(0, np.uint64)]
         for row, end in slices(offsets, SLICE_BYTES):
             codes, _ = byte_runs(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
             runs.append(np.unique(codes))
-        runs = np.unique(np.concatenate(runs))
-        hashes = np.unique(word_hashes(LOWER[data], offsets, SLICE_BYTES)[0])
-        return pa.table({
-            "bucket": np.full(len(runs) + len(hashes), key[0].as_py(), np.int32),
-            "is_run": np.arange(len(runs) + len(hashes)) < len(runs),
-            "asked": np.concatenate([runs, hashes]).view(np.int64),
-        })
+        return asked_keys(key, np.unique(np.concatenate(runs)))
+
+    def ask_words(key: Key, table: pa.Table) -> pa.Table:
+        data, offsets = text_bytes(table["text"])
+        return asked_keys(key, np.unique(word_hashes(LOWER[data], offsets, SLICE_BYTES)[0]))
+
+    def asked_keys(key: Key, keys: np.ndarray) -> pa.Table:
+        return pa.table({"bucket": np.full(len(keys), key[0].as_py(), np.int32), "asked": keys.view(np.int64)})
 
     def answer(key: Key, asked: pa.Table, trained: pa.Table) -> pa.Table:
         runs, n = trained["run"].to_numpy().astype(np.uint64), trained["n"].to_numpy().astype(float)
@@ -173,33 +206,31 @@ def score_texts(docs: DataFrame, model: DataFrame, words: DataFrame) -> DataFram
     def score(key: Key, table: pa.Table, answers: pa.Table) -> pa.Table:
         is_run = answers["is_run"].to_numpy()
         asked, value = answers["asked"].to_numpy().view(np.uint64), answers["value"].to_numpy()
-        lookup = []
-        for part in (is_run, ~is_run):
-            order = np.argsort(asked[part])
-            lookup.append((asked[part][order], value[part][order]))
+        of_run, of_word = (Lookup(asked[part], value[part]) for part in (is_run, ~is_run))
         data, offsets = text_bytes(table["text"])
         out = []
         for row, end in slices(offsets, SLICE_BYTES):
             part, cuts = data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
             codes, first = byte_runs(part, cuts)
-            scores = np.add.reduceat(_find(*lookup[0], codes), first[:-1])
+            scores = np.add.reduceat(of_run(codes), first[:-1])
             hashes, before = word_hashes(LOWER[part], cuts, SLICE_BYTES)
-            counts = _find(*lookup[1], hashes)
+            counts = of_word(hashes)
             sums = [np.concatenate([[0], np.cumsum(v)])[before] for v in (np.log10(counts + 1), counts > 0)]
             out.append([np.diff(before), *map(np.diff, sums), scores])
         n, logs, known, scores = map(np.concatenate, zip(*out, strict=True))
         return pa.table({"doc_id": table["doc_id"], "n": n, "known": known.astype(np.int64), "logs": logs, "score": scores})
 
     dealt = deal(docs, BUCKET_BYTES)
-    asked = dealt.groupBy("bucket").applyInArrow(ask, "bucket int, is_run boolean, asked long")
+    runs = dealt.groupBy("bucket").applyInArrow(ask_runs, "bucket int, asked long")
+    counts = dealt.groupBy("bucket").applyInArrow(ask_words, "bucket int, asked long")
     context = lambda run: F.shiftright(run, 8).bitwiseAND(0xFFFF)
     runs = (
-        asked.where("is_run").groupBy(context(F.col("asked")))
+        runs.groupBy(context(F.col("asked")))
         .cogroup(model.groupBy(context(F.col("run"))))
         .applyInArrow(answer, "bucket int, is_run boolean, asked long, value double")
     )
-    counts = asked.where("not is_run").join(words, F.col("asked") == F.col("word"))
-    answers = runs.unionByName(counts.select("bucket", "is_run", "asked", F.col("n").cast("double").alias("value")))
+    counts = counts.join(words, F.col("asked") == F.col("word"))
+    answers = runs.unionByName(counts.select("bucket", F.lit(False).alias("is_run"), "asked", F.col("n").cast("double").alias("value")))
     rows = dealt.groupBy("bucket").cogroup(answers.groupBy("bucket")).applyInArrow(
         score, "doc_id long, n long, known long, logs double, score double"
     )
