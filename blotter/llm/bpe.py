@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from blotter.llm.hashing import slices
 
-KNOWN_WORDS = 700_000  # words that a task keeps; beyond, it starts anew
+KNOWN_WORDS = 300_000  # words that a task keeps; beyond, it starts anew
 DECODED_AT_ONCE = 1 << 22  # ids
 POSITION = (1 << 32) - 1
 UNICODE_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -61,6 +61,7 @@ class WordBpe:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         # The stated pattern, with white space spelled out: libraries disagree on what \s holds.
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", "[^" + UNICODE_SPACES))
+        self.known: dict[str, tuple[int, ...]] = {}
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
 
@@ -99,8 +100,17 @@ class WordBpe:
             # Letter by letter where a sigma would take its form from its place in the word.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             for piece in self.pieces.findall(part):
-                data = piece.encode()
-                ids += self.merge([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]])
+                ids += self.encode_piece(piece)
+        return ids
+
+    def encode_piece(self, piece: str) -> list[int]:
+        """Token ids of one piece; those of the pieces met before are kept."""
+        ids = self.known.get(piece)
+        if ids is None:
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            data = piece.encode()
+            ids = self.known[piece] = tuple(self.merge([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]))
         return ids
 
 

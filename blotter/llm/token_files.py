@@ -8,6 +8,7 @@ unpacks a block or a part of it without a loop over ids.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import encode_by_word, word_vocabulary
+from blotter.llm.bpe import KNOWN_WORDS, encode_by_word, word_vocabulary
 from blotter.session import scratch_path
 
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, first long, width int, doc_ids array<long>, ends array<long>, packed binary"
 #: A word of its own in any text, set between words that are encoded together.
 BREAK = "\x01"
+# Small letters, and maybe one mark after them, which is a token of its own.
+PLAIN_WORD = re.compile(rb"([a-z]+)([.,!?:;]?)")
 END_ID = 1
 
 
@@ -65,11 +68,28 @@ class LibraryEncoder:
         self.width = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         (self.stop,) = self.encode([BREAK])[0]
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[bytes, bytes] = {}
+
+    def piece(self, piece: bytes) -> bytes:
+        """Ids of a piece that the tokenizer neither changes nor splits before its model sees it."""
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) > KNOWN_WORDS:
+                self.pieces.clear()
+            tokens = self.tokenizer.model.tokenize(piece.decode())
+            ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
+        return ids
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words: plain ones straight from the library's model, others through all its steps."""
+        plain = [PLAIN_WORD.fullmatch(w) for w in words]
+        others = iter(self.learn_any([w for w, m in zip(words, plain, strict=True) if not m]))
+        return [self.piece(m[1]) + (self.piece(m[2]) if m[2] else b"") if m else next(others) for m in plain]
+
+    def learn_any(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
         if any(BREAK in t for t in texts):
             return [np.array(i, np.int32).tobytes() for i in self.encode(texts)]
