@@ -2,10 +2,9 @@
 30 days late set aside.
 
 The event time is the first 19 characters of ``occurred_on_date`` read as UTC. Rows
-published more than 30 days after their event go to a quarantine table. Exact repeats
-are dropped by a watermarked de-duplication on the publication time (equal rows share
-it), and each micro-batch's counts are merged into a versioned counts table, so the
-result does not depend on batch sizes or restarts.
+published more than 30 days after their event go to a quarantine table. Each micro-batch
+adds the counts of its new rows under its own number, and the counts table is their sum, so
+the result does not depend on batch sizes, file order or restarts.
 """
 
 from __future__ import annotations
@@ -16,62 +15,43 @@ from pyspark.sql import functions as F
 from blotter.functions.temporal import event_time, utc_hour_start
 from blotter.schema import FEED_SCHEMA
 from blotter.session import scratch_path
-from blotter.streaming import snapshots
-from blotter.streaming.dedup import deduplicated
+from blotter.streaming.dedup import path_exists, start_dedup
 from blotter.streaming.source import feed_glob, feed_stream, run_to_end
 
 LATE_LIMIT = "30 days"
+COUNTS_SCHEMA = "district string, hour_start timestamp, incidents bigint"
 
 
-def _merge_batch(counts_root: str, quarantine_root: str, late_limit: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("event_ts", event_time())
-        late = F.col("extract_ts") > F.col("event_ts") + F.expr(f"INTERVAL {late_limit}")
-        quarantined = rows.where(late | F.col("event_ts").isNull())
-        quarantined.drop("event_ts").write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
+def start_hourly_counts(stream: DataFrame, work: str, available_now: bool = True):
+    """Start the counting query; its tables and checkpoint lie in ``work``."""
+
+    def count(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("event_ts", event_time())
+        late = F.col("extract_ts") > F.col("event_ts") + F.expr(f"INTERVAL {LATE_LIMIT}")
+        quarantined = rows.where(late | F.col("event_ts").isNull()).drop("event_ts")
+        quarantined.write.mode("overwrite").parquet(f"{work}/quarantine/batch={batch_id}")
         accepted = rows.where(~late & F.col("district").isNotNull())
-        fresh = accepted.groupBy("district", utc_hour_start("event_ts").alias("hour_start")).agg(
+        counts = accepted.groupBy("district", utc_hour_start("event_ts").alias("hour_start")).agg(
             F.count(F.lit(1)).alias("incidents")
         )
-        base = snapshots.latest_below(spark, counts_root, batch_id)
-        if base is not None:
-            fresh = fresh.unionByName(spark.read.parquet(base[1]))
-        merged = fresh.groupBy("district", "hour_start").agg(F.sum("incidents").cast("long").alias("incidents"))
-        snapshots.write_snapshot(merged, counts_root, batch_id)
-
-    return merge
-
+        counts.write.mode("overwrite").parquet(f"{work}/counts/batch={batch_id}")
 
-def start_hourly_counts(
-    stream: DataFrame, counts_root: str, quarantine_root: str, checkpoint: str, available_now: bool = True
-):
-    writer = (
-        deduplicated(stream)
-        .writeStream.foreachBatch(_merge_batch(counts_root, quarantine_root, LATE_LIMIT))
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_dedup(stream, f"{work}/rows", f"{work}/checkpoint", count, available_now)
 
 
-def read_counts(spark: SparkSession, counts_root: str) -> DataFrame:
-    last = snapshots.latest(spark, counts_root)
-    if last is None:
-        return spark.createDataFrame([], "district string, hour_start timestamp, incidents bigint")
-    return spark.read.parquet(last[1]).select("district", "hour_start", "incidents")
+def read_counts(spark: SparkSession, work: str) -> DataFrame:
+    """The counts of all batches so far."""
+    if not path_exists(spark, f"{work}/counts"):
+        return spark.createDataFrame([], COUNTS_SCHEMA)
+    counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{work}/counts")
+    return counts.groupBy("district", "hour_start").agg(F.sum("incidents").alias("incidents"))
 
 
 def stream_district_hourly_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the hourly count stream over the available feed and return the counts table."""
     work = work or scratch_path(spark, "hourly-counts")
-    counts_root, quarantine_root = f"{work}/counts", f"{work}/quarantine"
-    query = start_hourly_counts(
-        feed_stream(spark, feed_glob(data_dir), files_per_batch=1), counts_root, quarantine_root, f"{work}/checkpoint"
-    )
-    run_to_end(query)
-    return read_counts(spark, counts_root)
+    run_to_end(start_hourly_counts(feed_stream(spark, feed_glob(data_dir), files_per_batch=1), work))
+    return read_counts(spark, work)
 
 
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A severity tree is trained in batch and stored with the category dictionaries it was
 coded with and its class names. The streaming job cleans each arriving row with the
-modelling frame's rules, codes it through a stream-static join with the (small, checked)
-dictionaries, and appends the row with its predicted part to an output table. Rows that
-the frame's rules exclude are written too, with a null prediction.
+modelling frame's rules, codes it with the (small, checked) dictionaries, and appends the
+row with its predicted part to an output table. Whether the row's own part is known makes
+no difference. Rows that lack a feature are written too, with a null prediction.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.functions import labels as lab
 from blotter.operators import encoding, splitting
 from blotter.operators import frames as fr
 from blotter.operators.lookup import broadcast_if_small
@@ -25,7 +24,7 @@ from blotter.plans.knn import feature_order
 from blotter.schema import FEED_COLUMNS, FEED_SCHEMA, STRING_FEATURES
 from blotter.session import cut_lineage, scratch_path
 from blotter.sources.tables import read_feed
-from blotter.streaming.dedup import deduplicated
+from blotter.streaming.dedup import start_dedup
 from blotter.streaming.source import feed_glob, feed_stream, run_to_end
 
 FEATURES = feature_order(fr.frame_features("severity", "all"))
@@ -57,18 +56,17 @@ def _eligible() -> F.Column:
     complete = F.lit(True)
     for c in FEATURES:
         complete = complete & F.col(c).isNotNull()
-    return fr.in_bounds() & F.col("ucr_part").isin(*lab.SEVERITY_PARTS) & complete
+    return fr.in_bounds() & complete
 
 
-def scored_stream(stream: DataFrame, model_dir: str) -> DataFrame:
-    """Feed rows with ``predicted_part`` (null for rows the frame's rules exclude)."""
-    spark = stream.sparkSession
+def scored(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Feed rows with ``predicted_part`` (null for rows that lack a feature)."""
+    spark = rows.sparkSession
     meta = json.loads(spark.read.text(f"{model_dir}/meta").first()["value"])
     classes, sizes = meta["classes"], meta["sizes"]
     dictionary = spark.read.parquet(f"{model_dir}/dictionary")
     model = DecisionTreeClassificationModel.load(f"{model_dir}/tree")
-    rows = stream.withColumn("area_int", fr.area_number())
-    out = rows
+    out = rows.withColumn("area_int", fr.area_number())
     for c in TEXT:
         d = broadcast_if_small(
             dictionary.where(F.col("column_name") == c).select(
@@ -82,29 +80,20 @@ def scored_stream(stream: DataFrame, model_dir: str) -> DataFrame:
         (F.col("area_int") if c == "reporting_area" else F.col(f"__c_{c}") if c in TEXT else F.col(c)).cast("double")
         for c in FEATURES
     ]
-    ok = _eligible() & F.col("area_int").isNotNull()
-    eligible = out.where(ok)
-    vectors = VectorAssembler(inputCols=[f"__f{i}" for i in range(len(FEATURES))], outputCol="features").transform(
-        eligible.select(*FEED_COLUMNS, *[fc.alias(f"__f{i}") for i, fc in enumerate(feature_cols)])
-    )
-    names = F.array(*[F.lit(x) for x in classes])
-    scored = model.transform(vectors).select(
-        *FEED_COLUMNS, F.try_element_at(names, F.col("prediction").cast("int") + 1).alias("predicted_part")
-    )
-    skipped = out.where(~ok | ok.isNull()).select(*FEED_COLUMNS, F.lit(None).cast("string").alias("predicted_part"))
-    return scored.unionByName(skipped)
+    ok = F.coalesce(_eligible() & F.col("area_int").isNotNull(), F.lit(False))
+    coded = out.select(*FEED_COLUMNS, ok.alias("__ok"), *[F.coalesce(c, F.lit(0.0)).alias(f"__f{i}") for i, c in enumerate(feature_cols)])
+    assembler = VectorAssembler(inputCols=[f"__f{i}" for i in range(len(FEATURES))], outputCol="features", handleInvalid="keep")
+    part = F.try_element_at(F.array(*[F.lit(x) for x in classes]), F.col("prediction").cast("int") + 1)
+    return model.transform(assembler.transform(coded)).select(*FEED_COLUMNS, F.when(F.col("__ok"), part).alias("predicted_part"))
 
 
-def start_scoring(stream: DataFrame, model_dir: str, output: str, checkpoint: str, available_now: bool = True):
-    writer = (
-        scored_stream(deduplicated(stream), model_dir)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(output)
+def start_scoring(stream: DataFrame, model_dir: str, work: str, available_now: bool = True):
+    """Start the scoring query; its tables and checkpoint lie in ``work``."""
+
+    def score(rows: DataFrame, batch_id: int) -> None:
+        scored(rows, model_dir).write.mode("overwrite").parquet(f"{work}/scored/batch={batch_id}")
+
+    return start_dedup(stream, f"{work}/rows", f"{work}/checkpoint", score, available_now)
 
 
 def stream_severity_scoring(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -112,10 +101,7 @@ def stream_severity_scoring(spark: SparkSession, data_dir: str, work: str | None
     return the output table of rows with their predicted part."""
     work = work or scratch_path(spark, "severity-scoring")
     model_dir = train_and_store(spark, data_dir, f"{work}/model")
-    query = start_scoring(
-        feed_stream(spark, feed_glob(data_dir), files_per_batch=1), model_dir, f"{work}/scored", f"{work}/checkpoint"
-    )
-    run_to_end(query)
+    run_to_end(start_scoring(feed_stream(spark, feed_glob(data_dir), files_per_batch=1), model_dir, work))
     # A new schema: StructType.add would change the shared feed schema in place.
     schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("predicted_part", T.StringType())])
     return spark.read.schema(schema).parquet(f"{work}/scored")
