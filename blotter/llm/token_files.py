@@ -16,15 +16,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import KNOWN_WORDS, encode_by_word, word_vocabulary
+from blotter.llm.bpe import KNOWN_WORDS, byte_letters, encode_by_word, word_vocabulary
 from blotter.session import scratch_path
 
 BLOCK_IDS = 1 << 18
 BLOCKS = "part int, block int, first long, width int, doc_ids array<long>, ends array<long>, packed binary"
 #: A word of its own in any text, set between words that are encoded together.
 BREAK = "\x01"
-# Small letters, and maybe one mark after them, which is a token of its own.
-PLAIN_WORD = re.compile(rb"([a-z]+)([.,!?:;]?)")
+# Letters of ASCII and Latin-1, then maybe marks, which are a piece of their own. Apostrophes
+# and "<" are left out: they can begin a suffix or a special token.
+PLAIN_WORD = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([!-&(-/:;=-@\[-`{-~]*)")
+BYTE_LETTERS = dict(enumerate(byte_letters()))
 END_ID = 1
 
 
@@ -56,6 +58,10 @@ def unpack(packed: bytes, width: int, start: int, end: int) -> np.ndarray:
     return out.reshape(-1)[start - low * 64 : end - low * 64]
 
 
+def small(letters: bytes) -> bytes:
+    return letters.lower() if letters.isascii() else letters.decode().lower().encode()
+
+
 class LibraryEncoder:
     """Encodes words with the tokenizers library, many in one call."""
 
@@ -71,12 +77,13 @@ class LibraryEncoder:
         self.pieces: dict[bytes, bytes] = {}
 
     def piece(self, piece: bytes) -> bytes:
-        """Ids of a piece that the tokenizer neither changes nor splits before its model sees it."""
+        """Ids of a piece in small letters, which the tokenizer doesn't split before its model sees it."""
         ids = self.pieces.get(piece)
         if ids is None:
             if len(self.pieces) > KNOWN_WORDS:
                 self.pieces.clear()
-            tokens = self.tokenizer.model.tokenize(piece.decode())
+            text = piece.decode() if piece.isascii() else piece.decode("latin-1").translate(BYTE_LETTERS)
+            tokens = self.tokenizer.model.tokenize(text)
             ids = self.pieces[piece] = b"".join([t.id.to_bytes(4, "little") for t in tokens])
         return ids
 
@@ -87,7 +94,7 @@ class LibraryEncoder:
         """Ids of words: plain ones straight from the library's model, others through all its steps."""
         plain = [PLAIN_WORD.fullmatch(w) for w in words]
         others = iter(self.learn_any([w for w, m in zip(words, plain, strict=True) if not m]))
-        return [self.piece(m[1]) + (self.piece(m[2]) if m[2] else b"") if m else next(others) for m in plain]
+        return [self.piece(small(m[1])) + (self.piece(m[2]) if m[2] else b"") if m else next(others) for m in plain]
 
     def learn_any(self, words: list[bytes]) -> list[bytes]:
         texts = [w.decode() for w in words]
