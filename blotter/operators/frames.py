@@ -33,16 +33,6 @@ def distinct_records(feed: DataFrame) -> DataFrame:
     return feed.select(*REPORT_COLUMNS).distinct()
 
 
-# Report columns that no model or report uses as a feature.
-UNUSED_COLUMNS = ["incident_number", "offense_description", "shooting", "occurred_on_date", "location"]
-
-
-def drop_unused(df: DataFrame) -> DataFrame:
-    """Drop the report columns that are never features (after de-duplication, so two
-    reports differing only in these columns stay two rows)."""
-    return df.drop(*UNUSED_COLUMNS)
-
-
 def in_bounds(lat: str = "lat", lon: str = "lon", lat_min: float = LAT_MIN, lon_max: float = LON_MAX) -> Column:
     """Inside the city bounds: lat > lat_min and lon < lon_max, neither null nor NaN."""
     la, lo = F.col(lat), F.col(lon)
@@ -108,6 +98,8 @@ def model_frame(
     if area_rule is None:
         area_rule = "reporting_area" in features
     df = records
+    if keep_ids:  # before any column is rewritten, so that different records keep different keys
+        df = df.withColumn("record_key", record_key(REPORT_COLUMNS))
     if geo_rule:
         df = df.where(in_bounds())
     df = df.withColumn("label", target_label(target)).where(F.col("label").isNotNull())
@@ -116,8 +108,6 @@ def model_frame(
     for name in features:
         if name in DERIVED_TIME:
             df = df.withColumn(name, DERIVED_TIME[name]())
-    if keep_ids:
-        df = df.withColumn("record_key", record_key(REPORT_COLUMNS))
     df = df.na.drop(subset=features)
     out = features + ["label"]
     if keep_ids:

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.schema import FEED_SCHEMA
 from blotter.session import scratch_path
 from blotter.sources import writers
-from blotter.sources.tables import read_feed, read_parquet_checked
+from blotter.sources.tables import read_parquet_checked
 
 
 def incident_ingest(spark: SparkSession, data_dir: str, target: str | None = None, overwrite: bool = False) -> DataFrame:
     """Load the feed with its declared schema, drop exact repeat rows (all 19 columns) and
     write the clean table partitioned by year. Returns the written table."""
     target = target or scratch_path(spark, "incident-table")
-    feed = read_feed(spark, data_dir)
+    feed = read_parquet_checked(spark, f"{data_dir.rstrip('/')}/incident_reports.parquet", FEED_SCHEMA, every_file=True)
     return writers.write_partitioned_by_year(writers.distinct_rows(feed), target, overwrite=overwrite)
 
 

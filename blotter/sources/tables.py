@@ -2,11 +2,26 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from blotter.schema import FEED_SCHEMA, TABLE_SCHEMAS
 
+# CSV options that keep text exactly as it is, for writing and reading: nothing is trimmed,
+# quotes are doubled, and backslashes mean themselves.
+CSV_EXACT = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+NULL_MARK = "\\N"
+FOOTERS_AT_ONCE = 16
+
 
 class SchemaMismatch(ValueError):
     """Raised when stored columns or types differ from the declared schema."""
@@ -30,12 +45,30 @@ def check_schema(actual: T.StructType, declared: T.StructType, where: str = "inp
         )
 
 
-def read_parquet_checked(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet_checked(
+    spark: SparkSession, path: str, schema: T.StructType, every_file: bool = False
+) -> DataFrame:
     """Read Parquet with a declared schema after checking the stored one matches it.
 
-    The stored schema comes from file footers, so the check reads no rows.
+    The stored schema comes from file footers, so the check reads no rows. By default one
+    footer stands for the folder. ``every_file`` checks them all, for folders whose files
+    were written by different deliveries: a column that one file lacks would be read as null.
     """
-    check_schema(spark.read.parquet(path).schema, schema, where=path)
+    stored = spark.read.parquet(path)
+    check_schema(stored.schema, schema, where=path)
+    files = stored.inputFiles() if every_file else []
+    if len(files) > 1:
+
+        def check(file: str) -> None:
+            file = unquote(file)
+            own = spark.read.parquet(file).schema
+            # Partition columns stand in the names of folders; the check above covers them.
+            folders = {part.partition("=")[0] for part in file.split("/")[:-1] if "=" in part}
+            dealt = [f for f in stored.schema if f.name in folders - set(own.names)]
+            check_schema(T.StructType([*own, *dealt]), schema, where=file)
+
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            list(pool.map(check, files))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -55,14 +88,7 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_checked(spark: SparkSession, paths, schema: T.StructType, null_value: str | None = None):
     """Read CSV files with a header, binding columns by name; files whose header disagrees
     with the declared schema make the read fail instead of shifting columns."""
-    reader = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    reader = spark.read.schema(schema).options(**CSV_EXACT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     return reader.csv(paths)

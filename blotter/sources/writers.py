@@ -7,14 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.schema import FEED_COLUMNS, FEED_SCHEMA, REPORT_COLUMNS
-from blotter.sources.tables import check_schema, read_csv_checked
+from blotter.sources.tables import CSV_EXACT, NULL_MARK, read_csv_checked, read_parquet_checked
 
-# CSV options that keep text exactly as it is: no trimming on write or read.
-_CSV_KEEP_TEXT = {
-    "header": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+# A CSV file with line breaks in its text can't be split, so files are kept small instead.
+ROWS_PER_CSV_FILE = 1_000_000
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -26,32 +22,28 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def write_csv_report(df: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
     """Write ``df`` as CSV files with a header to a new folder and return the rows read back
-    with the same schema. Fails if ``target`` exists. Leading and trailing spaces in text
-    survive the round trip. ``partitions`` spreads a report that sits in one partition
+    with the same schema. Fails if ``target`` exists. Text survives the round trip exactly:
+    empty text, outer spaces, quotes, backslashes and line breaks. Null is written as
+    ``NULL_MARK``, so a text that is exactly the mark comes back null. ``partitions`` spreads a report that sits in one partition
     (after a global ranking, say) over several writer tasks."""
     if partitions:
         df = df.repartition(partitions)
-    writer = df.write.mode("errorifexists")
-    for k, v in _CSV_KEEP_TEXT.items():
-        writer = writer.option(k, v)
-    writer.csv(target)
-    return read_csv_checked(df.sparkSession, target, df.schema)
+    writer = df.write.mode("errorifexists").options(**CSV_EXACT, nullValue=NULL_MARK)
+    writer.option("maxRecordsPerFile", ROWS_PER_CSV_FILE).csv(target)
+    return read_csv_checked(df.sparkSession, target, df.schema, null_value=NULL_MARK)
 
 
-def write_partitioned_by_year(
-    df: DataFrame, target: str, overwrite: bool = False, files_per_year: int = 8
-) -> DataFrame:
+def write_partitioned_by_year(df: DataFrame, target: str, overwrite: bool = False) -> DataFrame:
     """Write ``df`` as Parquet partitioned by ``year`` (null years get their own
     partition) and return the table read back. Refuses to replace an existing table unless
     ``overwrite`` is set."""
     spark = df.sparkSession
     if _path_exists(spark, target) and not overwrite:
         raise FileExistsError(f"{target} exists; pass overwrite=True to replace it")
-    # Spread each year over a fixed number of writer tasks: a year never lands in one task,
-    # and each task writes files for few years.
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_year))
+    # Adaptive execution sizes the writer tasks by data: a large year is split over many tasks
+    # and small ones share a task.
     (
-        df.repartition("year", salt)
+        df.hint("rebalance", F.col("year"))
         .write.mode("overwrite" if overwrite else "errorifexists")
         .partitionBy("year")
         .parquet(target)
@@ -71,8 +63,7 @@ def merge_extracts(spark: SparkSession, paths: list[str], target: str, fmt: str
         if fmt == "csv":
             frames.append(read_csv_checked(spark, path, FEED_SCHEMA))
         else:
-            check_schema(spark.read.parquet(path).schema, FEED_SCHEMA, where=path)
-            frames.append(spark.read.schema(FEED_SCHEMA).parquet(path))
+            frames.append(read_parquet_checked(spark, path, FEED_SCHEMA, every_file=True))
     merged = frames[0]
     for f in frames[1:]:
         merged = merged.unionByName(f)

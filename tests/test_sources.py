@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.plans import ingest
 from blotter.schema import FEED_COLUMNS, FEED_SCHEMA
 from blotter.sources import writers
 from blotter.sources.tables import SchemaMismatch, read_parquet_checked
@@ -32,6 +33,42 @@ def test_csv_round_trip_keeps_spaces(spark, tmp_dir):
         writers.write_csv_report(df, target)
 
 
+def test_csv_round_trip_is_exact(spark, tmp_dir):
+    # Made-up text with everything that CSV files are known to lose.
+    texts = ["", None, " ", ' "a" ', '"', "a,b", "back\\slash\\", '\\"', "two\nlines", "\r\n", "a\rb", "#", "null", "é", "?"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    back = writers.write_csv_report(df, os.path.join(tmp_dir, "exact"), partitions=3)
+    assert dict(back.collect()) == dict(enumerate(texts))
+    alone = df.select("text")
+    back = writers.write_csv_report(alone, os.path.join(tmp_dir, "alone"))
+    assert sorted(back.collect(), key=str) == sorted(alone.collect(), key=str)
+
+
+@pytest.mark.parametrize("change", ["lacks", "renames", "retypes"])
+def test_every_file_of_a_folder_is_checked(spark, sf0001, tmp_dir, change):
+    feed = _feed(spark, sf0001).limit(20)
+    folder = os.path.join(tmp_dir, f"extracts-{change}")
+    os.makedirs(os.path.join(folder, "incident_reports.parquet"))
+    target = os.path.join(folder, "incident_reports.parquet")
+    feed.coalesce(1).write.mode("append").parquet(target)
+    assert ingest.yearly_extract_merge(spark, folder).count() == 20
+    other = {
+        "lacks": feed.drop("district"),
+        "renames": feed.withColumnRenamed("district", "area"),
+        "retypes": feed.withColumn("hour", F.col("hour").cast("string")),
+    }[change]
+    other.coalesce(1).write.mode("append").parquet(target)
+    for job in (ingest.incident_ingest, ingest.yearly_extract_merge):
+        with pytest.raises(SchemaMismatch):
+            job(spark, folder)
+
+
+def test_ingest_of_its_own_output(spark, sf0001, tmp_dir):
+    table = os.path.join(tmp_dir, "own", "incident_reports.parquet")
+    first = writers.write_partitioned_by_year(writers.distinct_rows(_feed(spark, sf0001)), table)
+    assert ingest.incident_ingest(spark, os.path.dirname(table)).exceptAll(first).count() == 0
+
+
 def test_ingest_partitions_and_refuses_overwrite(spark, sf0001, tmp_dir):
     feed = _feed(spark, sf0001)
     target = os.path.join(tmp_dir, "table")
