@@ -64,14 +64,15 @@ def target_label(target: str) -> Column:
     raise ValueError(f"unknown target {target!r}; expected one of {TARGETS}")
 
 
-def frame_features(target: str, feature_set: str | list[str] = "all") -> list[str]:
+def frame_features(target: str, feature_set: str | list[str] = "all", offense_group: bool = True) -> list[str]:
+    """The features of a frame. Severity frames add the offense group unless told otherwise."""
     if isinstance(feature_set, str):
         if feature_set not in FEATURE_SETS:
             raise ValueError(f"unknown feature set {feature_set!r}")
         features = list(FEATURE_SETS[feature_set])
     else:
         features = list(feature_set)
-    if target == "severity" and "offense_code_group" not in features:
+    if target == "severity" and offense_group and "offense_code_group" not in features:
         features.append("offense_code_group")
     return features
 
@@ -83,6 +84,7 @@ def model_frame(
     keep_ids: bool = False,
     geo_rule: bool | None = None,
     area_rule: bool | None = None,
+    offense_group: bool = True,
 ) -> DataFrame:
     """The cleaned modelling frame of ``target`` over the given features plus ``label``.
 
@@ -91,7 +93,7 @@ def model_frame(
     """
     if target not in TARGETS:
         raise ValueError(f"unknown target {target!r}; expected one of {TARGETS}")
-    features = frame_features(target, feature_set)
+    features = frame_features(target, feature_set, offense_group)
     records = distinct_records(feed)
     if geo_rule is None:
         geo_rule = "lat" in features or "lon" in features
