@@ -112,6 +112,11 @@ def severity_knn_report(predictions: DataFrame) -> DataFrame:
     return metrics.summary(counts, [])
 
 
+def severity_knn_confusion(predictions: DataFrame) -> DataFrame:
+    """Confusion matrix of a prediction table: (label, prediction, rows), 0 where no record falls."""
+    return metrics.zero_filled_confusion(metrics.confusion_counts(predictions, []), [])
+
+
 def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The 40 nearest training records (Manhattan, ties included) of each test record."""
     split = crime_type_split(spark, data_dir)

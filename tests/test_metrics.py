@@ -3,6 +3,7 @@
 import pytest
 
 from blotter.operators import metrics
+from blotter.plans import knn
 
 # Confusion matrix of a six-class run: rows are true classes, columns predictions.
 GOLDEN = [
@@ -38,3 +39,12 @@ def test_zero_filled_confusion(spark):
     grid = metrics.zero_filled_confusion(metrics.confusion_counts(df, []), []).collect()
     assert len(grid) == 9
     assert sum(r["rows"] for r in grid) == 3
+
+
+def test_severity_knn_reports(spark):
+    rows = [("Part One", "Part One"), ("Part One", "Part Two"), ("Part Two", "Part Two"), ("Part Two", "Part Two")]
+    predictions = spark.createDataFrame(rows, "label string, prediction string")
+    found = {(r["label"], r["prediction"]): r["rows"] for r in knn.severity_knn_confusion(predictions).collect()}
+    one, two = "Part One", "Part Two"
+    assert found == {(one, one): 1, (one, two): 1, (two, one): 0, (two, two): 2}
+    assert knn.severity_knn_report(predictions).first()["accuracy"] == 0.75
