@@ -18,7 +18,7 @@ NumPy and emits only its local k nearest (with ties) per query; a window then me
 candidates of a query. No row is collected to the driver and no pair table is built.
 
 Neighbours of a query are all training rows whose distance is at most its k-th smallest
-distance, so ties can give more than k; ``rank`` is one plus the number of strictly
+distance (or a given tolerance beyond it), so ties can give more than k; ``rank`` is one plus the number of strictly
 closer neighbours.
 """
 
@@ -88,7 +88,7 @@ def _bound_udf(features: list[str], k: int, metric: str):
     return bound
 
 
-def _search_udf(features: list[str], payload: list[str], k: int, metric: str):
+def _search_udf(features: list[str], payload: list[str], k: int, metric: str, stretch: float = 1.0, margin: float = 0.0):
     def search(q: pd.DataFrame, t: pd.DataFrame) -> pd.DataFrame:
         cols = {"qid": [], "tid": [], "distance": []}
         extra = {c: [] for c in payload}
@@ -100,7 +100,7 @@ def _search_udf(features: list[str], payload: list[str], k: int, metric: str):
             tid = t["tid"].to_numpy(dtype="int64")
             for lo, hi in _chunks(len(Q), len(Tm)):
                 D = _distances(Q[lo:hi], Tm, metric)
-                limit = np.minimum(_kth(D, k), radius[lo:hi])
+                limit = np.minimum(_kth(D, k), radius[lo:hi]) * stretch + margin
                 qi, ti = np.nonzero(D <= limit[:, None])
                 cols["qid"].append(qid[lo:hi][qi])
                 cols["tid"].append(tid[ti])
@@ -154,8 +154,11 @@ def nearest_neighbors(
     metric: str = "euclidean",
     payload: list[str] | None = None,
     block_rows: int = BLOCK_ROWS,
+    stretch: float = 1.0,
+    margin: float = 0.0,
 ) -> DataFrame:
-    """All training rows within each query's k-th smallest distance.
+    """All training rows within each query's k-th smallest distance, times ``stretch`` plus
+    ``margin`` where rounding must not decide ties.
 
     ``queries`` needs a unique long ``qid`` and the feature columns; ``train`` a unique
     long ``tid``, the features and the ``payload`` columns to carry along. Features must be
@@ -196,7 +199,8 @@ def nearest_neighbors(
         .applyInPandas(_bound_udf(features, k, metric), bound_schema)
     )
     q2 = q.join(radius, "qid")
-    q2 = q2.withColumn("lo_v", F.col(key) - F.col("radius")).withColumn("hi_v", F.col(key) + F.col("radius"))
+    reach = F.col("radius") * F.lit(float(stretch)) + F.lit(float(margin))
+    q2 = q2.withColumn("lo_v", F.col(key) - reach).withColumn("hi_v", F.col(key) + reach)
     q2 = _bucketize(_bucketize(q2, edges, "lo_v", "band_lo"), edges, "hi_v", "band_hi")
     q2 = q2.withColumn("band", F.explode(F.sequence("band_lo", "band_hi"))).drop("band_lo", "band_hi", "lo_v", "hi_v")
     q2 = cut_lineage(q2)
@@ -226,10 +230,15 @@ def nearest_neighbors(
     candidates = (
         q2.groupBy(*keys)
         .cogroup(t2.groupBy(*keys))
-        .applyInPandas(_search_udf(features, payload, k, metric), search_schema)
+        .applyInPandas(_search_udf(features, payload, k, metric, stretch, margin), search_schema)
     )
     w = Window.partitionBy("qid").orderBy("distance")
-    ranked = candidates.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    ranked = candidates.withColumn("rank", F.rank().over(w).cast("int"))
+    if stretch == 1 and margin == 0:
+        ranked = ranked.where(F.col("rank") <= k)
+    else:
+        kth = F.max(F.when(F.col("rank") <= k, F.col("distance"))).over(Window.partitionBy("qid"))
+        ranked = ranked.withColumn("kth", kth).where(F.col("distance") <= F.col("kth") * F.lit(float(stretch)) + F.lit(float(margin)))
     return ranked.select("qid", "tid", *payload, "distance", "rank")
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from blotter.functions import geo, labels
 from blotter.functions.draws import md5_draw
 from blotter.operators import encoding, metrics, splitting
 from blotter.operators import frames as fr
 from blotter.operators.neighbors import approximate_neighbors, jaccard_predict, nearest_neighbors, vote, with_row_id
 from blotter.plans.evaluation import _per_class_sql
-from blotter.plans.explore import GEO_SQL, RECORDS_SQL
+from blotter.plans.explore import CRIME_TYPE_CASE_SQL, GEO_SQL, RECORDS_SQL
 from blotter.plans.profiling import SEVERITY_FRAME_SQL, _crime_type_frame_sql
 from blotter.schema import FEATURE_SETS, FEATURE_SET_ORDER, STRING_FEATURES
 from blotter.session import cut_lineage
@@ -94,29 +95,96 @@ def _accuracy(scored: DataFrame) -> DataFrame:
     )
 
 
+def _report_held_out() -> F.Column:
+    """Whether a record is held out: all lines of a report fall on one side."""
+    return (md5_draw(42, "incident_number") % 10) == 0
+
+
+def severity_split(spark: SparkSession, data_dir: str) -> CodedSplit:
+    """The severity frame, split by report and coded on its training rows."""
+    frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
+    frame = _materialise_with_ids(frame.withColumn("__test", _report_held_out()))
+    return code_split(frame, fr.frame_features("severity", "all"), ~F.col("__test"), F.col("__test"))
+
+
 # ---------------------------------------------------------------------------------------
 def severity_knn(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """Severity part of held-out records by majority vote of their 40 nearest training
     records (Euclidean). A record is held out when its seeded draw is 0 mod 10."""
-    frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
-    frame = _materialise_with_ids(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
-    features = fr.frame_features("severity", "all")
-    split = code_split(frame, features, ~F.col("__test"), F.col("__test"))
+    split = severity_split(spark, data_dir)
     scored = _scored(split, predict(split, k, "euclidean", "uniform"))
     return scored.select("incident_number", "offense_code", "label", "prediction")
 
 
-def severity_knn_report(predictions: DataFrame) -> DataFrame:
+def knn_report(predictions: DataFrame) -> DataFrame:
     """Accuracy and weighted F1 of a prediction table (label, prediction)."""
     counts = metrics.confusion_counts(predictions, [])
     return metrics.summary(counts, [])
 
 
-def severity_knn_confusion(predictions: DataFrame) -> DataFrame:
+def knn_confusion(predictions: DataFrame) -> DataFrame:
     """Confusion matrix of a prediction table: (label, prediction, rows), 0 where no record falls."""
     return metrics.zero_filled_confusion(metrics.confusion_counts(predictions, []), [])
 
 
+def standardised(split: CodedSplit) -> CodedSplit:
+    """Every feature less its training mean and divided by its training deviation; 0 where the
+    training rows all agree."""
+    spread = [f(c).alias(f"{name}_{c}") for c in split.features for name, f in (("mean", F.avg), ("sd", F.stddev_pop), ("low", F.min), ("high", F.max))]
+    stats = split.train.agg(*spread).first()
+
+    def scaled(c: str) -> F.Column:
+        if stats[f"low_{c}"] == stats[f"high_{c}"]:
+            return F.lit(0.0)
+        return (F.col(c) - F.lit(float(stats[f"mean_{c}"]))) / F.lit(float(stats[f"sd_{c}"]))
+
+    columns = {c: scaled(c) for c in split.features}
+    return CodedSplit(split.train.withColumns(columns), split.test.withColumns(columns), split.features)
+
+
+def knn_scaled_features(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """Severity by 40 neighbours on unscaled and on standardised features: unscaled, the codes
+    of streets outweigh coordinates by far."""
+    plain = severity_split(spark, data_dir)
+    out = None
+    for scaling, split, stretch in (("none", plain, 1.0), ("standard", standardised(plain), 1.000000001)):
+        near = nearest_neighbors(split.test, split.train, split.features, k, payload=["label"], stretch=stretch)
+        counts = metrics.confusion_counts(_scored(split, vote(near)), [])
+        scores = metrics.summary(counts, []).select(F.lit(scaling).alias("scaling"), F.col("rows").alias("test_rows"), "accuracy", "weighted_f1")
+        out = scores if out is None else out.unionByName(scores)
+    return out
+
+
+def crime_type_knn_haversine(spark: SparkSession, data_dir: str, k: int = 40, margin: float = 1e-4) -> DataFrame:
+    """Crime type from coordinates alone: the commonest type among the 40 nearest training
+    records in metres on the ground, and how far away the 40th is.
+
+    Records of one place are searched once, as a place with its counts of each type, so a busy
+    place costs no more than a quiet one. ``knn_report`` and ``knn_confusion`` score the result.
+    """
+    records = fr.distinct_records(read_feed(spark, data_dir)).where(fr.in_bounds())
+    records = records.withColumn("label", labels.crime_type()).where("label is not null")
+    records = cut_lineage(records.select("incident_number", "offense_code", "lat", "lon", "label", _report_held_out().alias("held_out")))
+    space = dict(zip(("x", "y", "z"), geo.cartesian("lat", "lon")))
+    test = records.where("held_out")
+    asked = with_row_id(test.select("lat", "lon").distinct().withColumns(space), "qid")
+    types = records.where("not held_out").groupBy("lat", "lon", "label").agg(F.count("*").alias("n"))
+    held = types.groupBy("lat", "lon").agg(F.sum("n").alias("n"), F.collect_list(F.struct("label", "n")).alias("types"))
+    held = with_row_id(held.withColumns(space), "tid")
+    near = nearest_neighbors(asked, held.select("tid", *space, "n"), [*space], k, payload=["n"], margin=margin)
+    # The k-th record is at the first place where the places up to it hold k records.
+    reach = F.sum("n").over(Window.partitionBy("qid").orderBy("distance"))
+    near = near.withColumn("distance", geo.arc(F.col("distance"))).withColumn("reach", reach)
+    query = Window.partitionBy("qid")
+    radius = F.coalesce(F.min(F.when(F.col("reach") >= k, F.col("distance"))).over(query), F.max("distance").over(query))
+    near = near.withColumn("radius_m", radius).where(F.col("distance") <= F.col("radius_m") + margin)
+    votes = near.join(held.select("tid", F.explode("types").alias("type")), "tid")
+    votes = votes.groupBy("qid", "radius_m", F.col("type.label").alias("prediction")).agg(F.sum("type.n").alias("votes"))
+    best = metrics.most_common_label(votes, ["qid"], "prediction", "votes")
+    answers = asked.select("qid", "lat", "lon").join(best, "qid")
+    return test.join(answers, ["lat", "lon"], "left").select("incident_number", "offense_code", "label", "prediction", "radius_m")
+
+
 def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The 40 nearest training records (Manhattan, ties included) of each test record."""
     split = crime_type_split(spark, data_dir)
@@ -407,22 +475,8 @@ def approx_knn_severity(
     training row gets the commonest training label. ``neighbours`` says how many
     candidates voted, so callers can see the coverage.
     """
-    frame = fr.model_frame(read_feed(spark, data_dir), "severity", "all", keep_ids=True)
-    frame = _materialise_with_ids(frame.withColumn("__test", (md5_draw(42, "incident_number") % 10) == 0))
-    split = code_split(frame, fr.frame_features("severity", "all"), ~F.col("__test"), F.col("__test"))
-    stats = split.train.agg(
-        *[F.avg(c).alias(f"m_{c}") for c in split.features], *[F.stddev_pop(c).alias(f"s_{c}") for c in split.features]
-    ).first()
-
-    def scaled(df):
-        cols = []
-        for c in split.features:
-            sd = stats[f"s_{c}"] or 1.0
-            cols.append(((F.col(c) - F.lit(float(stats[f"m_{c}"] or 0.0))) / F.lit(float(sd))).alias(c))
-        return cols
-
-    train = split.train.select("tid", *scaled(split.train), "label")
-    test = split.test.select("qid", *scaled(split.test))
+    split = standardised(severity_split(spark, data_dir))
+    train, test = split.train.select("tid", *split.features, "label"), split.test.select("qid", *split.features)
     sample = test.withColumn("__d", md5_draw(7, "qid")).orderBy("__d").limit(sample_queries).drop("__d")
     exact = nearest_neighbors(sample, train, split.features, k, "euclidean")
     radius = exact.groupBy("qid").agg(F.max("distance").alias("r")).agg(F.percentile_approx("r", 0.5)).first()[0]
@@ -526,3 +580,18 @@ def _baseline_sql() -> str:
 
 
 BASELINE_CLASSIFIER_SQL = _baseline_sql()
+
+
+# Brute force over all pairs of test and training records.
+CRIME_TYPE_KNN_HAVERSINE_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS rid, *, CAST(('0x' || substr(md5('42:' || incident_number), 1, 8)) AS BIGINT) % 10 = 0 AS held_out
+           FROM (SELECT incident_number, offense_code, lat, lon, {CRIME_TYPE_CASE_SQL} AS label FROM ({RECORDS_SQL}) WHERE {GEO_SQL}) WHERE label IS NOT NULL),
+p AS (SELECT a.rid, a.incident_number, a.offense_code, a.label, b.label AS near, {geo.HAVERSINE_SQL} AS d
+      FROM r a, r b WHERE a.held_out AND NOT b.held_out),
+k AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY d) AS place FROM p),
+m AS (SELECT rid, max(d) AS radius_m FROM k WHERE place <= 40 GROUP BY 1),
+v AS (SELECT k.rid, incident_number, offense_code, label, near, radius_m, count(*) AS votes FROM k JOIN m USING (rid)
+      WHERE d <= radius_m + 0.0001 GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY votes DESC, near COLLATE "C") AS place FROM v)
+SELECT incident_number, offense_code, label, near AS prediction, radius_m FROM b WHERE place = 1
+"""

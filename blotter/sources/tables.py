@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.schema import FEED_SCHEMA, TABLE_SCHEMAS
+from blotter.session import cut_lineage
 
 # CSV options that keep text exactly as it is, for writing and reading: nothing is trimmed,
 # quotes are doubled, and backslashes mean themselves.
@@ -20,6 +24,10 @@ CSV_EXACT = {
     "ignoreTrailingWhiteSpace": False,
 }
 NULL_MARK = "\\N"
+FEED_NULL_MARK = "?"
+# Instants to the microsecond.
+CSV_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+MISFIT = "misfit_line"
 FOOTERS_AT_ONCE = 16
 
 
@@ -94,7 +102,43 @@ def read_csv_checked(spark: SparkSession, paths, schema: T.StructType, null_valu
     return reader.csv(paths)
 
 
-def read_feed_csv(spark: SparkSession, paths, null_value: str | None = "?") -> DataFrame:
-    """Read feed extracts delivered as CSV with a header (``?`` marks a missing value),
-    binding columns by name against the declared feed schema."""
-    return read_csv_checked(spark, paths, FEED_SCHEMA, null_value=null_value)
+@dataclass
+class LoadedExtracts:
+    """``rows`` fit the declared types; ``misfits`` (file, line) don't."""
+
+    rows: DataFrame
+    misfits: DataFrame
+
+
+def load_csv_extracts(
+    spark: SparkSession, folder: str, schema: T.StructType = FEED_SCHEMA, null_value: str = FEED_NULL_MARK
+) -> LoadedExtracts:
+    """Load all CSV extracts under a folder with a declared schema.
+
+    Every file has a header; its columns may stand in any order. A file that lacks, renames or
+    adds a column makes the load fail. Lines that don't fit the declared types are set aside
+    with the name of their file. Text comes back exactly, but for text that equals the null
+    mark. Times are written as in ``CSV_TIMES``.
+    """
+    options = {**CSV_EXACT, "multiLine": True, "recursiveFileLookup": True}
+    files = [unquote(f) for f in spark.read.option("recursiveFileLookup", True).text(folder).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        names = tuple(spark.read.options(**options).csv(file).columns)
+        if sorted(names) != sorted(schema.names):
+            raise SchemaMismatch(f"{file}: columns {sorted(names)} differ from the declared {sorted(schema.names)}")
+        return names
+
+    by_order: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            by_order[names].append(file)
+    loaded = spark.createDataFrame([], T.StructType([*schema, T.StructField("file", T.StringType()), T.StructField(MISFIT, T.StringType())]))
+    for names, group in by_order.items():
+        own = T.StructType([*[schema[c] for c in names], T.StructField(MISFIT, T.StringType())])
+        reader = spark.read.schema(own).options(**options, enforceSchema=False, nullValue=null_value, timestampFormat=CSV_TIMES)
+        rows = reader.option("columnNameOfCorruptRecord", MISFIT).csv(group)
+        loaded = loaded.unionByName(rows.withColumn("file", F.col("_metadata.file_path")))
+    loaded = cut_lineage(loaded, "extracts")
+    fits = F.col(MISFIT).isNull()
+    return LoadedExtracts(loaded.where(fits).select(*schema.names), loaded.where(~fits).select("file", F.col(MISFIT).alias("line")))

@@ -41,10 +41,10 @@ def test_zero_filled_confusion(spark):
     assert sum(r["rows"] for r in grid) == 3
 
 
-def test_severity_knn_reports(spark):
+def test_knn_reports(spark):
     rows = [("Part One", "Part One"), ("Part One", "Part Two"), ("Part Two", "Part Two"), ("Part Two", "Part Two")]
     predictions = spark.createDataFrame(rows, "label string, prediction string")
-    found = {(r["label"], r["prediction"]): r["rows"] for r in knn.severity_knn_confusion(predictions).collect()}
+    found = {(r["label"], r["prediction"]): r["rows"] for r in knn.knn_confusion(predictions).collect()}
     one, two = "Part One", "Part Two"
     assert found == {(one, one): 1, (one, two): 1, (two, one): 0, (two, two): 2}
-    assert knn.severity_knn_report(predictions).first()["accuracy"] == 0.75
+    assert knn.knn_report(predictions).first()["accuracy"] == 0.75
