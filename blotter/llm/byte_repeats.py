@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.buckets import deal
-from blotter.llm.hashing import BYTE_VALUES, fixed_runs, members, mix, prefix_sums, run_hashes, slices, text_bytes
+from blotter.llm.hashing import BYTE_VALUES, fixed_runs, members, mix, prefix_sums, run_hashes, slices, sliding, text_bytes
 from blotter.llm.suffixes import common_prefixes, suffix_array
 
 WINDOW_BYTES = 100
 SLICE_BYTES = 1 << 20
+PLACE = np.uint64((1 << 32) - 1)  # a text is shorter than 4 GB
 LAST_ID = np.iinfo(np.int64).max
 Key = tuple[pa.Scalar, ...]
 
@@ -39,17 +40,14 @@ class _Shard:
         half = (self.length + 1) // 2
         for row, end in slices(self.offsets, SLICE_BYTES):
             low, high = self.offsets[row], self.offsets[end]
-            least = fixed_runs(BYTE_VALUES[self.data[low:high]], half)
-            place, reach, width = np.arange(len(least), dtype=np.int32), 1, self.length - half + 1
-            while reach < width:  # smallest hash, and the first place that has it, by doubling
-                step = min(reach, width - reach)
-                left = least[:-step] <= least[step:]
-                place = np.where(left, place[:-step], place[step:])
-                least = np.where(left, least[:-step], least[step:])
-                reach += step
+            hashes = fixed_runs(BYTE_VALUES[self.data[low:high]], half)
+            # Smallest upper half of a hash, and the first place that has it, as one number.
+            least = hashes & ~PLACE | np.arange(len(hashes), dtype=np.uint64)
+            place = (sliding(least, self.length - half + 1) & PLACE).astype(np.int64)
             ends = np.repeat(self.offsets[row + 1 : end + 1], np.diff(self.offsets[row : end + 1])) - low
             starts = np.flatnonzero(np.arange(len(ends)) + self.length <= ends)
-            yield starts + low, least[starts], place[starts] + low
+            place = place[starts]
+            yield starts + low, hashes[place], place + low
 
     def spans(self):
         """By slices: first window, last window and hash of every anchor's occurrence."""

@@ -59,7 +59,7 @@ def _rank(names: np.ndarray) -> np.ndarray:
         after = np.zeros(len(rank), np.int64)
         after[:-reach] = rank[reach:] + 1
         pair = rank * (len(rank) + 2) + after
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         new = np.concatenate([[0], np.cumsum(pair[order][1:] != pair[order][:-1])])
         rank = np.empty(len(rank), np.int64)
         rank[order] = new
@@ -102,11 +102,14 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, most: int) -> np.nda
     sums = prefix_sums(data.astype(np.uint64) + np.uint64(1))
     a, b = suffixes[:-1], suffixes[1:]
     room = np.minimum(most, len(data) - np.maximum(a, b))
-    low, high = np.zeros(len(a), np.int64), room
+    shared = np.where(run_hashes(sums, a, a + room) == run_hashes(sums, b, b + room), room, -1)
+    open_ = np.flatnonzero(shared < 0)  # most repeats are longer than ``most`` and done by now
+    a, after, low, high = a[open_], b[open_], np.zeros(len(open_), np.int64), room[open_] - 1
     while (low < high).any():
         middle = (low + high + 1) // 2
-        same = run_hashes(sums, a, a + middle) == run_hashes(sums, b, b + middle)
+        same = run_hashes(sums, a, a + middle) == run_hashes(sums, after, after + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    shared[open_] = low
     out = np.zeros(len(data), np.int64)
-    out[b] = low
+    out[b] = shared
     return out
