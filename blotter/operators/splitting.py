@@ -46,7 +46,7 @@ def positions(
 ) -> DataFrame:
     """Add the 0-based ``position`` of each row within ``partition`` when rows are ordered
     by ``draw`` (a non-negative 32-bit integer column) and then by ``order``; rows equal in
-    all of these are numbered in an arbitrary but fixed order.
+    all of these are numbered by a hash of their ``record_key``, or of the whole row without one.
 
     Rows are first summarised per (order key, row-hash bucket), so a key shared by a large
     share of all rows becomes several summary rows. Offsets of the summary rows come from
@@ -59,12 +59,13 @@ def positions(
     if n_rows is None:
         n_rows = df.count()
     bits = _bucket_bits(n_rows)
+    identity = ["record_key"] if "record_key" in df.columns else df.columns
+    row_hash = F.pmod(F.xxhash64(*identity), F.lit(1 << DRAW_BITS))
     if bits == 0:
         # Few rows: one window per partition key is small enough.
-        w0 = Window.partitionBy(*partition).orderBy(draw, *order)
+        w0 = Window.partitionBy(*partition).orderBy(draw, *order, row_hash)
         return df.withColumn(name, (F.row_number().over(w0) - 1).cast("long"))
     keys = partition + [draw] + list(order)
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(1 << DRAW_BITS))
     rows = df.withColumn("__h", row_hash).withColumn("__hb", F.shiftright(F.col("__h"), DRAW_BITS - bits))
     summary = rows.groupBy(*keys, "__hb").agg(F.count(F.lit(1)).alias("__n"))
     summary = summary.withColumn("__bucket", F.shiftright(F.col(draw), DRAW_BITS - bits))

@@ -477,7 +477,8 @@ def approx_knn_severity(
     """
     split = standardised(severity_split(spark, data_dir))
     train, test = split.train.select("tid", *split.features, "label"), split.test.select("qid", *split.features)
-    sample = test.withColumn("__d", md5_draw(7, "qid")).orderBy("__d").limit(sample_queries).drop("__d")
+    # Drawn by the records' own keys, so that the width doesn't depend on how rows are dealt.
+    sample = split.test.orderBy(md5_draw(7, F.col("record_key.k1")), "record_key").limit(sample_queries).select("qid", *split.features)
     exact = nearest_neighbors(sample, train, split.features, k, "euclidean")
     radius = exact.groupBy("qid").agg(F.max("distance").alias("r")).agg(F.percentile_approx("r", 0.5)).first()[0]
     width = 2.0 * float(radius or 1.0)

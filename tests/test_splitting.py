@@ -62,3 +62,9 @@ def test_positions_with_hot_tie_group(spark, monkeypatch):
     ordered = sorted(got, key=lambda r: r["position"])
     keys = [(r["d"], r["incident_number"]) for r in ordered]
     assert keys == sorted(keys)
+
+
+def test_ties_fall_alike_however_rows_are_dealt(spark):
+    rows = spark.range(400).selectExpr("'I1' as incident_number", "1 as offense_code", "'x' as label", "id")
+    chosen = lambda df: {r["id"] for r in splitting.exact_split(df).where("split = 'test'").collect()}
+    assert chosen(rows.repartition(3)) == chosen(rows.orderBy("id", ascending=False).repartition(7))
