@@ -16,7 +16,6 @@ from blotter.operators.lookup import broadcast_if_small
 
 WINDOW_WORDS = 8
 LITERAL_WORDS = 5  # of a window's words that aren't placeholders
-STRIDE = 3  # documents are looked at in every third word, items in every word
 MIN_SHARE = 0.5
 ENOUGH_WORDS = 13
 
@@ -46,10 +45,10 @@ def template_words(text: Column) -> Column:
     return F.split(F.lower(F.regexp_replace(text, rf"[^\p{{L}}{NUMBER}{UNIT}{NAME} ]+", "")), " ")
 
 
-def _windows(words: str, stride: int) -> Column:
-    """(pos, hash) of the windows at every ``stride``-th word."""
+def _windows(words: str) -> Column:
+    """Hashes of the windows at every word."""
     last = F.size(words) - WINDOW_WORDS
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride))).otherwise(F.array().cast("array<int>"))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
     return F.transform(starts, lambda k: F.xxhash64(F.slice(words, k + 1, WINDOW_WORDS)))
 
 
@@ -62,13 +61,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     words or ENOUGH_WORDS stand in place and its parameters are replaced consistently.
 
     Null and empty texts hold nothing. Items of fewer than WINDOW_WORDS words are too general
-    to tell a leak and aren't searched. Passages of WINDOW_WORDS + STRIDE - 1 words are
-    always found. Other columns are ignored.
+    to tell a leak and aren't searched. Passages of WINDOW_WORDS words are found
+    wherever they start. Other columns are ignored.
     """
     items = benchmark.where("text is not null").select(
         "item_id", raw_words(F.col("text")).alias("item"), template_words(F.col("text")).alias("item_words")
     ).distinct()
-    items = items.select("*", F.posexplode(_windows("item_words", 1)).alias("item_at", "hash"))
+    items = items.select("*", F.posexplode(_windows("item_words")).alias("item_at", "hash"))
     literal = F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW_WORDS), lambda w: w.rlike(r"^\p{L}"))
     items = items.where(F.size(literal) >= LITERAL_WORDS)
     rows = docs.where("text is not null").select(
@@ -77,10 +76,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         raw_words(F.col("text")).alias("raw"),
         template_words(F.col("text")).alias("words"),
     )
-    rows = rows.select("doc_id", "text_hash", "raw", "words", F.posexplode(_windows("words", STRIDE)).alias("step", "hash"))
+    rows = rows.select("doc_id", "text_hash", "raw", "words", F.posexplode(_windows("words")).alias("at", "hash"))
     hits = rows.join(broadcast_if_small(items), "hash")
     # The item's first word falls on this word of the document; both are cut to their common part.
-    shift = F.col("step") * STRIDE - F.col("item_at")
+    shift = F.col("at") - F.col("item_at")
     before = F.greatest(-shift, F.lit(0))
     length = F.least(F.size("item") - before, F.size("raw") - F.greatest(shift, F.lit(0)))
     item_part = lambda c: F.slice(c, before + 1, length)

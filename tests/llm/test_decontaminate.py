@@ -12,8 +12,8 @@ ITEMS = [
 ]
 
 
-def leaks(spark, texts):
-    items = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string").withColumn("doc_id", F.lit(1))
+def leaks(spark, texts, items=ITEMS):
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string").withColumn("doc_id", F.lit(1))
     rows = find_leaks(documents(spark, texts), items).collect()
     return {(r.doc_id, r.item_id): (r.n_words, round(r.share, 2)) for r in rows}
 
@@ -30,5 +30,10 @@ def test_copies_and_new_parameters(spark):
     assert found[9, 0][1] == 1 and found[1, 0][1] > 0.9
 
 
+def test_copies_are_found_wherever_they_start(spark):
+    item = "seven grey herons stood along the frozen canal"
+    assert set(leaks(spark, [f"{'so ' * k}{item} again" for k in range(6)], [item])) == {(k, 0) for k in range(6)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
