@@ -2,8 +2,8 @@
 
 Numbers, units and names become typed placeholders, in benchmark items and in documents, so
 that a question with other parameters keeps its template. Windows of template words are
-joined by hash. Each hit lays the item over the document; the words must then agree, and the
-values behind the placeholders must map one to one, as they do when a question is merely
+joined by hash. Each hit lays the item over the document; the words must then agree, and equal
+values behind the placeholders must have equal new ones, as they do when a question is merely
 re-parameterised.
 """
 
@@ -36,9 +36,10 @@ def raw_words(text: Column) -> Column:
 def template_words(text: Column) -> Column:
     """The template of a text, one item for each of its ``raw_words``.
 
-    Names are capitalised words within a sentence. Punctuation and letter case don't count.
+    Names are capitalised words within a sentence. Punctuation and letter case don't count; a
+    mark that stands alone is an empty word.
     """
-    text = F.trim(F.regexp_replace(F.translate(text, NUMBER + UNIT + NAME, ""), r"\s+", " "))
+    text = F.translate(F.trim(F.regexp_replace(text, r"\s+", " ")), NUMBER + UNIT + NAME, "")
     text = F.regexp_replace(text, r"\d+(?:[.,:/]\d+)*", NUMBER)
     text = F.regexp_replace(text, rf"{NUMBER}( ?)(?:{UNITS})\b", rf"{NUMBER}$1{UNIT}")
     text = F.regexp_replace(text, r"(?<=[\p{L},] )\p{Lu}\p{Ll}[\p{L}'-]*", NAME)
@@ -97,10 +98,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.filter("same", lambda x: x["a"].rlike(f"[{NUMBER}{NAME}]")),
         lambda x: F.struct(bare(x["old"]).alias("old"), bare(x["new"]).alias("new")),
     ))
-    one_to_one = (F.size(F.array_distinct("slots.old")) == F.size("slots")) & (F.size(F.array_distinct("slots.new")) == F.size("slots"))
+    consistent = F.size(F.array_distinct("slots.old")) == F.size("slots")
     n_words = F.size("same")
     hits = hits.withColumn("same", same).withColumn("slots", slots)
-    hits = hits.where(one_to_one & ((n_words >= ENOUGH_WORDS) | (n_words >= MIN_SHARE * F.col("size"))))
+    hits = hits.where(consistent & ((n_words >= ENOUGH_WORDS) | (n_words >= MIN_SHARE * F.col("size"))))
     return hits.groupBy("doc_id", "text_hash", "item_id").agg(
         F.max(n_words).cast("long").alias("n_words"), F.max(n_words / F.col("size")).alias("share")
     )

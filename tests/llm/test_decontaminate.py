@@ -35,5 +35,11 @@ def test_copies_are_found_wherever_they_start(spark):
     assert set(leaks(spark, [f"{'so ' * k}{item} again" for k in range(6)], [item])) == {(k, 0) for k in range(6)}
 
 
+def test_equal_new_values_and_marks_that_stand_alone(spark):
+    train = ITEMS[0]
+    equal = train.replace("15 km", "4 km").replace("3 hours", "4 hours")
+    assert set(leaks(spark, [equal, f"# Notes\n{train}", f"5 % or @ more # {train}"])) == {(0, 0), (1, 0), (2, 0)}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
