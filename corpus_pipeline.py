@@ -19,7 +19,10 @@ from blotter.session import cut_lineage
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: those without a text or without a letter."""
-    predicted = predict_language(docs, fit_language_model(docs.select("text", "lang")))
+    model = fit_language_model(docs.select("text", "lang"))
+    if not model.languages:  # no label to learn from, so no language can be told
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    predicted = predict_language(docs, model)
     return predicted.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
 
 

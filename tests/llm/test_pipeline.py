@@ -2,6 +2,7 @@ import os
 
 import corpus_pipeline
 from blotter.llm.bpe import word_vocabulary
+from tests.llm.rows import documents
 
 
 def test_each_stage_takes_effect(spark, sf0001):
@@ -13,3 +14,9 @@ def test_each_stage_takes_effect(spark, sf0001):
     _, language, distinct, clean, masked, tokens = counts
     assert counts == sorted(counts, reverse=True) and distinct < language and clean == masked == tokens > 0
     assert docs.where("size(ids) = 0").isEmpty() and os.path.exists(word_vocabulary())
+
+
+def test_texts_stay_when_no_language_is_given(spark):
+    docs = documents(spark, ["plain words", None, "", "12 345 !?", "日本語"])
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {0, 4}
