@@ -41,5 +41,17 @@ def test_equal_new_values_and_marks_that_stand_alone(spark):
     assert set(leaks(spark, [equal, f"# Notes\n{train}", f"5 % or @ more # {train}"])) == {(0, 0), (1, 0), (2, 0)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions and sums.
+    items = ["How many legs has a spider?", "What is 17 + 25?", "12 + 30 = 42", "水はなぜ冬になると凍るのですか。", "แม่น้ำสายนี้ยาวเท่าไร", "?!"]
+    items.append("Add 12, 15, 18, 20, 31, 44, 57 and 60.")
+    items.append("Seven grey herons stood along the frozen canal")
+    found = leaks(spark, [f"first words\n{x} and more" for x in items] + [
+        "so what is 3 + 4? Easy", "what is 3 and 4?", "and 3 + 4 = 7 too", "how many legs has a beetle?", "冬になると", "Add 1, 2, 3, 4, 5, 6, 7 and 8.",
+    ], items)
+    assert set(found) == {(k, k) for k in range(8) if k != 5} | {(8, 1)}
+    assert {share for _, share in found.values()} == {1}
+
+
 def test_empty_tables(spark):
     assert leaks(spark, []) == {}
