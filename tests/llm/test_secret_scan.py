@@ -31,6 +31,20 @@ def test_secrets_are_told_from_other_codes(spark):
     assert masked[2 * n].text is None and masked[n].text == harmless[0] and masked[1].text == f"set password={MASK} now"
 
 
+def test_values_assigned_to_a_credential(spark):
+    secret, harmless = texts()
+    # Made-up passwords: short, without a digit, broken by marks, quoted with spaces, a common word.
+    values = ["Summer2024", "hunter", "a!b?c$d%e9&f(g", "blue horse, red barn", "so"]
+    short = [f"so we set password={v} today" for v in values[:3]] + [f'so the "api_key": "{v}" is so' for v in values[3:]]
+    prose = ["The secret: never give up", "author: Smith wrote it", "password: required for all", "secretary: Jane Doe"] * 3
+    docs = documents(spark, short + prose + secret + harmless)
+    found = find_secrets(docs)
+    rows = {(r.doc_id, r.secret, r.place) for r in found.collect() if r.doc_id < len(short + prose)}
+    assert rows == {(k, v, 3) for k, v in enumerate(values)}
+    masked = {r.doc_id: r.text for r in mask_secrets(docs, found).collect()}
+    assert [masked[k] for k in range(5)] == [f"so we set password={MASK} today"] * 3 + [f'so the "api_key": "{MASK}" is so'] * 2
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["only words", None])
     assert find_secrets(docs).count() == 0
