@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.llm.hashing import slices
+from blotter.llm.hashing import slices, text_bytes
 
-KNOWN_WORDS = 300_000  # words that a task keeps; beyond, it starts anew
-DECODED_AT_ONCE = 1 << 22  # ids
+KNOWN_WORDS = 200_000  # words that a task keeps; beyond, it starts anew
+KNOWN_BYTES = 64  # longer words are seldom met again and aren't kept
+TEXT_AT_ONCE = 2 << 20  # bytes
+DECODED_AT_ONCE = 1 << 20  # ids
 POSITION = (1 << 32) - 1
 UNICODE_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
@@ -52,6 +54,7 @@ class WordBpe:
             raise ValueError(f"{path}: not a lower-case word-end BPE vocabulary")
         end, vocab = model["end_of_word_suffix"], model["vocab"]
         letters = byte_letters()
+        self.path, self.library, self.letters = path, None, {c: byte for byte, c in enumerate(letters)}
         self.inner = [vocab[c] for c in letters]
         self.last = [vocab[c + end] for c in letters]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
@@ -61,7 +64,7 @@ class WordBpe:
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         # The stated pattern, with white space spelled out: libraries disagree on what \s holds.
         self.pieces = regex.compile(split["pattern"]["Regex"].replace(r"[^\s", "[^" + UNICODE_SPACES))
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[bytes, tuple[int, ...]] = {}
         names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.names = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
 
@@ -96,21 +99,35 @@ class WordBpe:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
+            if not part.isascii() and any(unicodedata.category(c) == "Cn" for c in part):
+                for piece in self.library_pieces(part):
+                    ids += self.encode_piece(piece)
+                continue
             part = unicodedata.normalize("NFC", part)
             # Letter by letter where a sigma would take its form from its place in the word.
             part = "".join(map(str.lower, part)) if "Σ" in part else part.lower()
             for piece in self.pieces.findall(part):
-                ids += self.encode_piece(piece)
+                ids += self.encode_piece(piece.encode())
         return ids
 
-    def encode_piece(self, piece: str) -> list[int]:
+    def library_pieces(self, text: str) -> list[bytes]:
+        """Pieces of a text with characters newer than Python's tables, by the library's own tables."""
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_file(self.path)
+        pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text))
+        return [bytes(map(self.letters.__getitem__, piece)) for piece, _ in pieces]
+
+    def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         """Token ids of one piece; those of the pieces met before are kept."""
         ids = self.known.get(piece)
         if ids is None:
             if len(self.known) > KNOWN_WORDS:
                 self.known.clear()
-            data = piece.encode()
-            ids = self.known[piece] = tuple(self.merge([*map(self.inner.__getitem__, data[:-1]), self.last[data[-1]]]))
+            ids = tuple(self.merge([*map(self.inner.__getitem__, piece[:-1]), self.last[piece[-1]]]))
+            if len(piece) <= KNOWN_BYTES:
+                self.known[piece] = ids
         return ids
 
 
@@ -130,7 +147,7 @@ def encode_by_word(text: bytes, known: dict[bytes, bytes], learn: Callable[[list
         if len(known) > KNOWN_WORDS:
             known.clear()
         found = dict(zip(new, learn(new), strict=True))
-        known.update(found)
+        known.update((w, i) for w, i in found.items() if len(w) <= KNOWN_BYTES)
         ids = [found[w] if i is None else i for w, i in zip(words, ids, strict=True)]
     return b"".join(ids)
 
@@ -151,29 +168,49 @@ def _vocabulary(path: str) -> tuple[WordBpe, dict[bytes, bytes]]:
     return _loaded[path]
 
 
-def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([*schema, T.StructField(name, kind)])
+def _decoded(ids: pa.Array, names: pa.Array) -> pa.Array:
+    """The text of each list of ids: their names, parted by spaces."""
+    ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    flat, texts = ids.flatten(), [pa.array([], pa.string())]
+    for row, end in slices(ends, DECODED_AT_ONCE):
+        part = flat.slice(ends[row], ends[end] - ends[row])
+        known = pc.and_(pc.greater_equal(part, 0), pc.less(part, len(names)))
+        words = names.take(pc.if_else(known, part, None))
+        lists = pa.ListArray.from_arrays(pa.array(ends[row : end + 1] - ends[row], pa.int32()), words)
+        if words.null_count:
+            texts.append(pa.array([" ".join(w for w in x if w is not None) for x in lists.to_pylist()], pa.string()))
+        else:
+            texts.append(pc.binary_join(lists, " "))
+    return pa.concat_arrays(texts)
 
 
-def bpe_encode(docs: DataFrame, vocabulary: str, column: str = "text", into: str = "ids") -> DataFrame:
+def bpe_encode(docs: DataFrame, vocabulary: str, column: str = "text", into: str = "ids", decoded: str | None = None) -> DataFrame:
     """Add the token ids of a text column as an array of integers.
 
     ``vocabulary`` is the path of a tokenizer file that every executor can open. No special
     token is added; those written in a text get their id. A null, empty or blank text gives
-    an empty array. All other columns are kept; one named ``into`` is replaced.
+    an empty array. With ``decoded``, a column of that name gets the text that the ids stand
+    for, as ``bpe_decode`` gives it. All other columns are kept; those named like a new one are
+    replaced.
     """
-    keep = [c for c in docs.columns if c != into]
+    new = [into, decoded] if decoded else [into]
+    keep = [c for c in docs.columns if c == column or c not in new]
+    out = [c for c in keep if c not in new]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, known = _vocabulary(vocabulary)
         learn = lambda words: [np.array(bpe.encode_word(w.decode()), np.int32).tobytes() for w in words]
         for batch in batches:
-            texts = batch.column(keep.index(column)).cast(pa.large_binary())
-            ids = [encode_by_word(t.as_py() or b"", known, learn) for t in texts]
-            yield pa.RecordBatch.from_arrays([*batch.columns, id_lists(ids)], [*keep, into])
+            for row, end in slices(text_bytes(batch[column])[1], TEXT_AT_ONCE):
+                part = batch.slice(row, end - row)
+                texts = part[column].cast(pa.large_binary())
+                ids = id_lists([encode_by_word(t.as_py() or b"", known, learn) for t in texts])
+                added = [ids, _decoded(ids, bpe.names)] if decoded else [ids]
+                yield pa.RecordBatch.from_arrays([*part.select(out).columns, *added], [*out, *new])
 
     rows = docs.select(*keep)
-    return rows.mapInArrow(encode, _with(rows.schema, into, T.ArrayType(T.IntegerType())))
+    kinds = {into: T.ArrayType(T.IntegerType()), decoded: T.StringType()}
+    return rows.mapInArrow(encode, T.StructType([*(rows.schema[c] for c in out), *(T.StructField(c, kinds[c]) for c in new)]))
 
 
 def bpe_decode(docs: DataFrame, vocabulary: str, column: str = "ids", into: str = "decoded") -> DataFrame:
@@ -187,23 +224,10 @@ def bpe_decode(docs: DataFrame, vocabulary: str, column: str = "ids", into: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _vocabulary(vocabulary)[0].names
         for batch in batches:
-            ids = batch.column(keep.index(column))
-            ends = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
-            flat, texts = ids.flatten(), [pa.array([], pa.string())]
-            for row, end in slices(ends, DECODED_AT_ONCE):
-                part = flat.slice(ends[row], ends[end] - ends[row])
-                known = pc.and_(pc.greater_equal(part, 0), pc.less(part, len(names)))
-                words = names.take(pc.if_else(known, part, None))
-                lists = pa.ListArray.from_arrays(pa.array(ends[row : end + 1] - ends[row], pa.int32()), words)
-                if words.null_count:
-                    texts.append(pa.array([" ".join(w for w in x if w is not None) for x in lists.to_pylist()], pa.string()))
-                else:
-                    texts.append(pc.binary_join(lists, " "))
-            texts = pa.concat_arrays(texts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*keep, into])
+            yield pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch[column], names)], [*keep, into])
 
     rows = docs.select(*keep)
-    return rows.mapInArrow(decode, _with(rows.schema, into, T.StringType()))
+    return rows.mapInArrow(decode, T.StructType([*rows.schema, T.StructField(into, T.StringType())]))
 
 
 def word_vocabulary() -> str:
@@ -214,8 +238,7 @@ def word_vocabulary() -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document the number of BPE tokens, and digests of its ids and of the decoded text."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    encoded = bpe_encode(docs, word_vocabulary()).select("doc_id", "ids")
-    return bpe_decode(encoded, word_vocabulary()).select(
+    return bpe_encode(docs, word_vocabulary(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

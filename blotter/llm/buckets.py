@@ -25,3 +25,9 @@ def deal(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(math.ceil(total / bucket_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     return rows.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("bucket"), "doc_id", "text")
+
+
+def new_names(rows: DataFrame, *names: str) -> list[str]:
+    """Column names like these that ``rows`` doesn't have, whatever their case."""
+    end = "_" * (1 + max((len(c) for c in rows.columns), default=0))
+    return [name + end for name in names]

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.llm.buckets import new_names
 from blotter.llm.hashing import mix, run_hashes, prefix_sums, slices, text_bytes, word_hashes
 from blotter.llm.text_scores import LOWER
 from blotter.session import cut_lineage
@@ -99,20 +100,26 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose bags overlap by at least SIMILARITY."""
     for batch in batches:
-        both = []
-        for side in ("text", "leader_text"):
-            rows, items = shingles(batch[side])
-            order = np.lexsort((items, rows))
-            rows, items = rows[order], items[order]
-            cuts = np.searchsorted(rows, np.arange(batch.num_rows + 1))
-            both.append((items, cuts))
-        keep = []
-        for k in range(batch.num_rows):
-            (a, n), (b, m) = ((np.unique(x[c[k] : c[k + 1]], return_counts=True)) for x, c in both)
-            _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            common = np.minimum(n[i], m[j]).sum()
-            keep.append(bool(common >= SIMILARITY * (n.sum() + m.sum() - common)))
-        yield batch.select(["node", "leader"]).filter(pa.array(keep, pa.bool_()))
+        size = sum(np.diff(text_bytes(batch[side])[1]) for side in ("text", "leader_text"))
+        for row, end in slices(np.append(0, np.cumsum(size)), SLICE_BYTES):
+            part = batch.slice(row, end - row)
+            yield part.select(["node", "leader"]).filter(pa.array(_similar(part), pa.bool_()))
+
+
+def _similar(pairs: pa.RecordBatch) -> list[bool]:
+    both = []
+    for side in ("text", "leader_text"):
+        rows, items = shingles(pairs[side])
+        order = np.lexsort((items, rows))
+        rows, items = rows[order], items[order]
+        both.append((items, np.searchsorted(rows, np.arange(pairs.num_rows + 1))))
+    keep = []
+    for k in range(pairs.num_rows):
+        (a, n), (b, m) = ((np.unique(x[c[k] : c[k + 1]], return_counts=True)) for x, c in both)
+        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+        common = np.minimum(n[i], m[j]).sum()
+        keep.append(bool(common >= SIMILARITY * (n.sum() + m.sum() - common)))
+    return keep
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -199,9 +206,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     All columns are kept as they are.
     """
     first = _classes(docs).groupBy("label").agg(F.min(F.struct("doc_id", "node")).alias("first"))
-    first = first.select(F.col("first.doc_id").alias("_id"), F.col("first.node").alias("_node"))
-    rows = docs.withColumns({"_id": _id(), "_node": _node()}).join(first, ["_id", "_node"])
-    return rows.dropDuplicates(["_id", "_node"]).select(*docs.columns)
+    own_id, own_node = new_names(docs, "id", "node")
+    first = first.select(F.col("first.doc_id").alias(own_id), F.col("first.node").alias(own_node))
+    rows = docs.withColumns({own_id: _id(), own_node: _node()}).join(first, [own_id, own_node])
+    return rows.dropDuplicates([own_id, own_node]).select(*docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.llm.buckets import new_names
+
 MIN_LENGTH = 16
 LABELLED_ROWS = 20_000  # labelled findings of each class, about, that the forest is fitted on
 THRESHOLD = 0.5
@@ -182,12 +184,13 @@ def mask_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     ones go first, since they can hold others.
     """
     whole = F.concat("name", "secret")
-    found = secrets.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).agg(
-        F.sort_array(F.collect_set(F.struct(F.length(whole).alias("n"), whole.alias("whole"), "name")), asc=False).alias("_secrets")
+    own_id, own_hash, values = new_names(docs, "id", "hash", "secrets")
+    found = secrets.groupBy(F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash)).agg(
+        F.sort_array(F.collect_set(F.struct(F.length(whole).alias("n"), whole.alias("whole"), "name")), asc=False).alias(values)
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_hash"))
-    masked = F.aggregate("_secrets", F.col("text"), lambda text, x: F.replace(text, x["whole"], F.concat(x["name"], F.lit(MASK))))
-    rows = docs.join(found, same, "left").withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked))
+    same = docs["doc_id"].eqNullSafe(F.col(own_id)) & (F.xxhash64(docs["text"]) == F.col(own_hash))
+    masked = F.aggregate(values, F.col("text"), lambda text, x: F.replace(text, x["whole"], F.concat(x["name"], F.lit(MASK))))
+    rows = docs.join(found, same, "left").withColumn("text", F.when(F.col(values).isNull(), F.col("text")).otherwise(masked))
     return rows.select(*docs.columns)
 
 

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 
 from blotter.llm.bpe import byte_letters
 from blotter.llm.buckets import deal
+from blotter.session import cut_lineage
 
 # A space, all white space after it, and what follows up to the next space behind another character.
 CELL = re.compile(r" \s*+(?:\S++|[^\S ]\s*+)*+")
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CELLS_TOGETHER = 1 << 13
+BUCKET_BYTES = 4 << 20
 Key = tuple[pa.Scalar, ...]
 
 
@@ -227,8 +229,8 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
             "groups": pa.array(groups, pa.binary()),
         })
 
-    dealt = deal(docs)
-    seen = dealt.groupBy("bucket").applyInArrow(pairs, "bucket int, pair long, n long")
+    dealt = deal(docs, BUCKET_BYTES)
+    seen = cut_lineage(dealt.groupBy("bucket").applyInArrow(pairs, "bucket int, pair long, n long"), "pairs")
     totals = seen.groupBy("pair").agg(F.sum("n").alias("total"))
     second_id = F.col("pair").bitwiseAND(F.lit((1 << 32) - 1)).alias("second")
     highest = totals.groupBy(second_id).agg(F.max("total").alias("highest"))

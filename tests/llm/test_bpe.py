@@ -12,6 +12,7 @@ from tests.llm.rows import documents, repeating_texts
 TEXTS = [
     "Don't stop: I'LL be 42nd, it's 3.14% <|endoftext|>end <|ENDOFTEXT|> x<|startoftext|>y",
     "ΟΔΥΣΣΕΥΣ İstanbul ǅ J̌azz ǰazz été ÉTÉ  nbsp em\x1csep\x85nel",
+    "newer than Python's tables: a\u0c5cb A\u1c89B \ua7cb1 \ua7cb\u0301É",
     "日本語のテキスト 🙂🙂🏽 naïve—dash … ½ ²",
     "a\x01b \x01 c", "\x01", "aaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaaa" * 50, "'s 't ''' 'll'd",
     *repeating_texts(n=20),
@@ -70,3 +71,13 @@ def test_empty_table(spark):
     write_token_ids(documents(spark, []), path, word_vocabulary())
     assert read_token_ids(spark, path).count() == 0
     assert bpe_encode(documents(spark, []), word_vocabulary()).count() == 0
+
+
+def test_encode_and_decode_in_one_step(spark):
+    docs = documents(spark, TEXTS).withColumnRenamed("source", "back").withColumnRenamed("lang", "ids")
+    once = {r.doc_id: r for r in bpe_encode(docs, word_vocabulary(), decoded="back").collect()}
+    twice = bpe_decode(bpe_encode(docs.drop("back"), word_vocabulary()), word_vocabulary()).collect()
+    assert all(once[r.doc_id].ids == r.ids and once[r.doc_id].back == r.decoded for r in twice)
+    replaced = bpe_encode(docs, word_vocabulary(), into="text")
+    assert replaced.columns == ["doc_id", "ids", "back", "n_chars", "text"]
+    assert {r.doc_id: r.text for r in replaced.collect()} == {k: r.ids for k, r in once.items()}
