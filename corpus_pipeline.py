@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.bpe import bpe_decode, bpe_encode, word_vocabulary
+from blotter.llm.bpe import bpe_encode, word_vocabulary
+from blotter.llm.buckets import new_names
 from blotter.llm.decontaminate import find_leaks
 from blotter.llm.language import UNKNOWN, fit_language_model, predict_language
 from blotter.llm.near_duplicates import drop_near_duplicates
@@ -34,8 +35,9 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 def remove_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    leaks = leaks.select(F.col("doc_id").alias("leak_id"), F.col("text_hash").alias("leak_hash")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("leak_id")) & (F.xxhash64(docs["text"]) == F.col("leak_hash"))
+    leak_id, leak_hash = new_names(docs, "id", "hash")
+    leaks = leaks.select(F.col("doc_id").alias(leak_id), F.col("text_hash").alias(leak_hash)).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col(leak_id)) & (F.xxhash64(docs["text"]) == F.col(leak_hash))
     return docs.join(leaks, same, "left_anti")
 
 
@@ -47,8 +49,7 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and the text that they decode to."""
     rows = docs.select("doc_id", "lang", "source", "text")
-    encoded = bpe_encode(rows, word_vocabulary()).drop("text")
-    return bpe_decode(encoded, word_vocabulary())
+    return bpe_encode(rows, word_vocabulary(), decoded="decoded").drop("text")
 
 
 STAGES = [
