@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.buckets import new_names
+from blotter.session import cut_lineage
 
 MIN_LENGTH = 16
 LABELLED_ROWS = 20_000  # labelled findings of each class, about, that the forest is fitted on
@@ -164,7 +165,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
     where a secret stands is a row. text_hash is xxhash64 of the text; with doc_id it tells
     rows apart that share an id. ``name`` is the text before a value that is a secret only there.
     """
-    findings = with_features(find_candidates(docs))
+    findings = with_features(cut_lineage(find_candidates(docs), "candidates"))
     if labelled is None:
         labelled = findings.withColumn("label", known_label())
     else:
