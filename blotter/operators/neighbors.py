@@ -1,18 +1,17 @@
 """Exact k-nearest-neighbour search and voting on Spark.
 
-Search is a two-phase, band-pruned distance join:
+Search is a distance join over the boxes of a k-d tree (``blotter.operators.boxes``):
 
-1. Training rows are cut into bands of roughly equal size along the feature with the
-   widest range (band edges come from approximate quantiles). Every query first meets
-   the training rows of its own band only, which gives an upper bound ``radius`` on the
-   distance of its k-th neighbour.
+1. Training rows are cut into boxes of about equal size, along whichever feature spreads the
+   rows of a box most. Every query first meets the training rows of its own box only, which
+   gives an upper bound ``radius`` on the distance of its k-th neighbour.
 2. A training row can be among a query's k nearest only if its distance is at most that
-   radius, and the distance is never below the gap along the band feature. So each
-   query visits only the bands that intersect ``[x - radius, x + radius]``.
+   radius, and the distance is never below that to the box it lies in. So each query visits
+   only the boxes that come within its radius.
 
-Inside a band, rows are split into blocks of bounded size (a band holding one very
-common value, such as the busiest street, becomes many blocks), and queries routed to a
-band are split into blocks too, so no task holds more than one block of each side. Each
+Inside a box, rows are split into blocks of bounded size (a box of equal rows, which can't be
+cut, becomes many blocks), and queries routed to a box are split into blocks too, so no task
+holds more than one block of each side. Each
 (query block, training block) pair runs in one pandas task that computes distances in
 NumPy and emits only its local k nearest (with ties) per query; a window then merges the
 candidates of a query. No row is collected to the driver and no pair table is built.
@@ -24,16 +23,14 @@ closer neighbours.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from blotter.operators.boxes import box_distances, cut_boxes
 from blotter.operators.lookup import broadcast_if_small
 from blotter.session import cut_lineage
 
@@ -43,8 +40,8 @@ METRICS = ("euclidean", "manhattan")
 BLOCK_ROWS = 8192
 # Cells of a distance matrix computed at once inside a task.
 CHUNK_CELLS = 4_000_000
-# Bands are capped so the band table stays small enough to broadcast and route with.
-MAX_BANDS = 4096
+# Rows of a box, about: few enough to prune well, enough to keep a task busy.
+BOX_ROWS = 2048
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:
@@ -119,33 +116,6 @@ def _search_udf(features: list[str], payload: list[str], k: int, metric: str, st
     return search
 
 
-def _band_edges(train: DataFrame, column: str, n_train: int, band_rows: int) -> list[float]:
-    bands = min(MAX_BANDS, max(1, math.ceil(n_train / band_rows)))
-    if bands <= 1:
-        return [-math.inf, math.inf]
-    probs = [i / bands for i in range(1, bands)]
-    edges = train.approxQuantile(column, probs, 1.0 / (bands * 10))
-    inner = sorted({float(e) for e in edges if e is not None and math.isfinite(e)})
-    return [-math.inf] + inner + [math.inf]
-
-
-def _bucketize(df: DataFrame, edges: list[float], in_col: str, out_col: str) -> DataFrame:
-    if len(edges) <= 2:
-        return df.withColumn(out_col, F.lit(0))
-    b = Bucketizer(splits=edges, inputCol=in_col, outputCol=out_col, handleInvalid="keep")
-    return b.transform(df).withColumn(out_col, F.col(out_col).cast("int"))
-
-
-def _widest(train: DataFrame, features: list[str]) -> tuple[str, int]:
-    """The feature with the widest range over the training rows, and the row count."""
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for c in features:
-        aggs += [F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    row = train.agg(*aggs).first()
-    spans = {c: (row[f"hi_{c}"] - row[f"lo_{c}"]) if row[f"lo_{c}"] is not None else 0.0 for c in features}
-    return max(features, key=lambda c: (spans[c], -features.index(c))), int(row["__n"])
-
-
 def nearest_neighbors(
     queries: DataFrame,
     train: DataFrame,
@@ -156,6 +126,7 @@ def nearest_neighbors(
     block_rows: int = BLOCK_ROWS,
     stretch: float = 1.0,
     margin: float = 0.0,
+    box_rows: int = BOX_ROWS,
 ) -> DataFrame:
     """All training rows within each query's k-th smallest distance, times ``stretch`` plus
     ``margin`` where rounding must not decide ties.
@@ -173,49 +144,31 @@ def nearest_neighbors(
     t = train.select(F.col("tid").cast("long"), *feats, *payload)
     q = queries.select(F.col("qid").cast("long"), *feats)
 
-    key, n_train = _widest(t, features)
-    edges = _band_edges(t, key, n_train, block_rows)
-    t = _bucketize(t, edges, key, "band")
-    q = _bucketize(q, edges, key, "band")
-
-    # Training blocks per band: a band with many rows is split into several blocks.
-    band_sizes = t.groupBy("band").agg(F.count(F.lit(1)).alias("t_rows"))
-    band_sizes = band_sizes.withColumn("t_blocks", F.ceil(F.col("t_rows") / F.lit(block_rows)).cast("int"))
-    # One row per band, and there are at most MAX_BANDS + 1 bands: small by construction.
-    band_sizes = F.broadcast(band_sizes)
-    t = t.join(band_sizes.select("band", "t_blocks"), "band")
-    t = t.withColumn("t_block", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int")).drop("t_blocks")
-    t = cut_lineage(t)
+    tree = cut_boxes(t, features, "tid", min(box_rows, block_rows))
+    t = cut_lineage(tree.assign(t))
+    measured = tree.measure(t)
+    # One row for each box, and the tree bounds their number.
+    boxes = F.broadcast(measured.select("box", F.ceil(F.col("rows") / F.lit(block_rows)).cast("int").alias("t_blocks")))
+    t = t.join(boxes, "box").withColumn("t_block", F.pmod(F.xxhash64("tid"), F.col("t_blocks")).cast("int")).drop("t_blocks")
 
-    # Phase 1: radius from the query's own band (one training block of it).
-    q1 = q.join(band_sizes.select("band", "t_blocks"), "band", "left")
-    q1 = q1.withColumn(
-        "t_block", F.pmod(F.xxhash64("qid"), F.coalesce(F.col("t_blocks"), F.lit(1))).cast("int")
-    ).drop("t_blocks")
+    # Phase 1: radius from one training block of the query's own box.
+    q = tree.assign(q)
+    q1 = q.join(boxes, "box", "left").withColumn("t_block", F.pmod(F.xxhash64("qid"), F.coalesce("t_blocks", F.lit(1))).cast("int")).drop("t_blocks")
     bound_schema = T.StructType([T.StructField("qid", T.LongType()), T.StructField("radius", T.DoubleType())])
     radius = (
-        q1.groupBy("band", "t_block")
-        .cogroup(t.groupBy("band", "t_block"))
+        q1.groupBy("box", "t_block")
+        .cogroup(t.groupBy("box", "t_block"))
         .applyInPandas(_bound_udf(features, k, metric), bound_schema)
     )
-    q2 = q.join(radius, "qid")
-    reach = F.col("radius") * F.lit(float(stretch)) + F.lit(float(margin))
-    q2 = q2.withColumn("lo_v", F.col(key) - reach).withColumn("hi_v", F.col(key) + reach)
-    q2 = _bucketize(_bucketize(q2, edges, "lo_v", "band_lo"), edges, "hi_v", "band_hi")
-    q2 = q2.withColumn("band", F.explode(F.sequence("band_lo", "band_hi"))).drop("band_lo", "band_hi", "lo_v", "hi_v")
-    q2 = cut_lineage(q2)
-
-    # Query blocks per band, from the number of queries routed to it.
-    q_sizes = q2.groupBy("band").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("q_blocks"))
-    small_blocks = F.broadcast(band_sizes.join(q_sizes, "band").select("band", "t_blocks", "q_blocks"))
-    q2 = q2.join(small_blocks, "band")
+    q2 = cut_lineage(box_distances(q.drop("box").join(radius, "qid"), measured, features, metric, k, stretch, margin))
+
+    # Query blocks per box, from the number of queries routed to it.
+    q_sizes = q2.groupBy("box").agg(F.ceil(F.count(F.lit(1)) / F.lit(block_rows)).cast("int").alias("q_blocks"))
+    small_blocks = F.broadcast(boxes.join(q_sizes, "box").select("box", "t_blocks", "q_blocks"))
+    q2 = q2.join(small_blocks, "box")
     q2 = q2.withColumn("t_block", F.explode(F.sequence(F.lit(0), F.col("t_blocks") - 1)))
-    q2 = q2.withColumn("q_block", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int")).drop(
-        "t_blocks", "q_blocks"
-    )
-    t2 = t.join(small_blocks, "band").withColumn(
-        "q_block", F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1))
-    ).drop("t_blocks", "q_blocks")
+    q2 = q2.withColumn("q_block", F.pmod(F.xxhash64("qid"), F.col("q_blocks")).cast("int")).drop("t_blocks", "q_blocks")
+    t2 = t.join(small_blocks, "box").withColumn("q_block", F.explode(F.sequence(F.lit(0), F.col("q_blocks") - 1))).drop("t_blocks", "q_blocks")
 
     payload_fields = [train.schema[c] for c in payload]
     search_schema = T.StructType(
@@ -226,7 +179,7 @@ def nearest_neighbors(
             *[T.StructField(f.name, f.dataType) for f in payload_fields],
         ]
     )
-    keys = ["band", "t_block", "q_block"]
+    keys = ["box", "t_block", "q_block"]
     candidates = (
         q2.groupBy(*keys)
         .cogroup(t2.groupBy(*keys))
