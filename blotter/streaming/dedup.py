@@ -41,9 +41,9 @@ def append_new(batch: DataFrame, batch_id: int, table: str) -> DataFrame:
     periods = [r[0] for r in batch.select(period).distinct().collect()]
     known = read_known(spark, table).where((F.col("batch") < batch_id) & F.col("period").isin(periods))
     new = batch.select(*FEED_COLUMNS).subtract(known.select(*FEED_COLUMNS))
-    new.withColumn("period", period).write.mode("overwrite").partitionBy("period").parquet(
-        f"{table}/batch={batch_id}"
-    )
+    # Adaptive execution sizes the files by data, not by tasks times periods.
+    dealt = new.withColumn("period", period).hint("rebalance", F.col("period"))
+    dealt.write.mode("overwrite").partitionBy("period").parquet(f"{table}/batch={batch_id}")
     return read_known(spark, table).where(F.col("batch") == batch_id).select(*FEED_COLUMNS)
 
 
