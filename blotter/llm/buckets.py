@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 BUCKET_BYTES = 8 << 20
 
 
-def deal(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """(bucket, doc_id, text) with about ``bucket_bytes`` of text in a bucket.
+def bucket_count(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for the texts of ``docs``; it grows with the text, and is never below twice the session's cores."""
+    total = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(math.ceil(total / bucket_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
 
-    The bucket follows from the row alone, so a repeated task deals in the same way. The
-    number of buckets grows with the text, and is never below twice the session's cores.
+
+def deal(docs: DataFrame, bucket_bytes: int = BUCKET_BYTES, buckets: int | None = None) -> DataFrame:
+    """(bucket, doc_id, text) with about ``bucket_bytes`` of text in a bucket, or in ``buckets`` buckets.
+
+    The bucket follows from the row alone, so a repeated task deals in the same way.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = max(math.ceil(total / bucket_bytes), 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    n = buckets or bucket_count(docs, bucket_bytes)
     return rows.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("bucket"), "doc_id", "text")
 
 

@@ -4,8 +4,8 @@ Documents are dealt into shards. Where parts of a shard may repeat each other, a
 of those parts, sorted by induction, and its common prefixes give the strings that do. Shards
 are compared by hashes of what they may share. Each window is tied to one anchor, the
 half-length run in it with the smallest hash, which equal windows have in common. An anchor
-whose surroundings are the same wherever it stands is settled as a whole; only around the
-others are the single windows compared.
+whose surroundings are the same wherever it stands is settled as a whole. The others' different
+surroundings meet in one task for each share of the anchors, where their windows are compared.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.buckets import deal
+from blotter.llm.buckets import bucket_count, deal
 from blotter.llm.hashing import BYTE_VALUES, fixed_runs, members, mix, prefix_sums, run_hashes, slices, sliding, text_bytes
 from blotter.llm.suffixes import common_prefixes, suffix_array
 
 WINDOW_BYTES = 100
 SLICE_BYTES = 1 << 20
+# An anchor with more different surroundings than this, such as a phrase that a third of all
+# documents hold, would crowd a task: its windows are dealt one by one.
+CROWD = 10_000
 PLACE = np.uint64((1 << 32) - 1)  # a text is shorter than 4 GB
 LAST_ID = np.iinfo(np.int64).max
 Key = tuple[pa.Scalar, ...]
@@ -56,6 +59,23 @@ class _Shard:
             last = np.append(new[1:], len(starts)) - 1
             yield starts[new], starts[last[: len(new)]], least[new], place[new]
 
+    def surroundings(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """First window, last window, anchor and hash of each different surrounding of these anchors."""
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+        for low, high, anchor, place in self.spans() if len(wanted) else ():
+            alive = members(anchor, wanted)
+            low, high, anchor, place = low[alive], high[alive], anchor[alive], place[alive]
+            if len(low):
+                base = low[0]
+                sums = prefix_sums(BYTE_VALUES[self.data[base : high.max() + self.length]])
+                span = run_hashes(sums, low - base, high + self.length - base)
+                out.append((low, high, anchor, mix(span + (high - low).astype(np.uint64) * np.uint64(1 << 32) + (place - low).astype(np.uint64))))
+        low, high, anchor, span = map(np.concatenate, zip(*out, strict=True))
+        order = np.lexsort((low, span, anchor))
+        low, high, anchor, span = low[order], high[order], anchor[order], span[order]
+        new = np.append(True, (anchor[1:] != anchor[:-1]) | (span[1:] != span[:-1]))[: len(low)]
+        return low[new], high[new], anchor[new], span[new]
+
     def places(self, starts: np.ndarray) -> dict[str, np.ndarray]:
         row = np.searchsorted(self.offsets, starts, "right") - 1
         return {"doc_id": self.ids[row], "start": starts - self.offsets[row]}
@@ -107,7 +127,7 @@ def _wanted(table: pa.Table, kind: str) -> np.ndarray:
     return np.sort(rows["hash"].to_numpy().view(np.uint64))
 
 
-def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES, crowd: int = CROWD) -> DataFrame:
     """Remove each byte covered by a ``window``-byte string that also starts earlier.
 
     Earlier means a smaller doc_id, or an earlier byte of the same document. Strings never
@@ -124,32 +144,48 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
         return _rows(key, np.unique(_joined([np.unique(x[1]) for x in _Shard(table, window).anchors()])))
 
     def surroundings(key: Key, table: pa.Table, shared: pa.Table) -> pa.Table:
-        shard, wanted, out = _Shard(table, window), np.sort(shared["hash"].to_numpy().view(np.uint64)), []
-        for low, high, anchor, place in shard.spans():
-            alive = members(anchor, wanted)
-            low, high, anchor, place = low[alive], high[alive], anchor[alive], place[alive]
-            if len(low):
-                base = low[0]
-                sums = prefix_sums(BYTE_VALUES[shard.data[base : high.max() + window]])
-                span = run_hashes(sums, low - base, high + window - base)
-                out.append((low, anchor, mix(span + (high - low).astype(np.uint64) * np.uint64(1 << 32) + (place - low).astype(np.uint64))))
-        low, anchor, span = (_joined([x[k] for x in out], t) for k, t in enumerate((np.int64, np.uint64, np.uint64)))
-        order = np.lexsort((low, span, anchor))
-        low, anchor, span = low[order], anchor[order], span[order]
-        new = np.append(True, (anchor[1:] != anchor[:-1]) | (span[1:] != span[:-1]))[: len(low)]
-        return _rows(key, anchor[new], span=span[new].view(np.int64), **shard.places(low[new]))
-
-    def single_windows(key: Key, table: pa.Table, mixed: pa.Table) -> pa.Table:
-        shard, wanted, found = _Shard(table, window), _wanted(mixed, "mixed"), []
-        for starts, least, _ in shard.anchors():
-            starts = starts[members(least, wanted)]
-            if len(starts):
-                base = starts[0]
-                sums = prefix_sums(BYTE_VALUES[shard.data[base : starts[-1] + window]])
-                found.append((run_hashes(sums, starts - base, starts - base + window), starts))
-        hashes, starts = _joined([x[0] for x in found]), _joined([x[1] for x in found], np.int64)
-        hashes, first = np.unique(hashes, return_index=True)
-        return _rows(key, hashes, **shard.places(starts[first]))
+        shard = _Shard(table, window)
+        low, _, anchor, span = shard.surroundings(np.sort(shared["hash"].to_numpy().view(np.uint64)))
+        return _rows(key, anchor, span=span.view(np.int64), **shard.places(low))
+
+    def regions(key: Key, table: pa.Table, open_: pa.Table) -> pa.Table:
+        """The bytes of every different surrounding; of crowded anchors, those of every window."""
+        shard, crowded = _Shard(table, window), _wanted(open_, "crowded")
+        low, high, anchor, _ = shard.surroundings(np.sort(open_["hash"].to_numpy().view(np.uint64)))
+        split = members(anchor, crowded)
+        if split.any():
+            sizes = (high - low + 1)[split]
+            single = np.repeat(low[split] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            hashes = _joined([
+                run_hashes(prefix_sums(BYTE_VALUES[shard.data[a : b + window]]), slice(0, b - a + 1), slice(window, b - a + 1 + window))
+                for a, b in zip(low[split].tolist(), high[split].tolist(), strict=True)
+            ])
+            hashes, first = np.unique(hashes, return_index=True)
+            low, high = (np.concatenate([x[~split], single[first]]) for x in (low, high))
+            anchor = np.concatenate([anchor[~split], hashes])
+        data = shard.data.tobytes()
+        parts = pa.array([data[a : b + window] for a, b in zip(low.tolist(), high.tolist(), strict=True)], pa.binary())
+        return _rows(key, anchor, **shard.places(low)).append_column("bytes", parts)
+
+    def later_windows(key: Key, table: pa.Table) -> pa.Table:
+        """(bucket, hash) of the windows that start earlier in another bucket than in this one."""
+        data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+        sizes = pa.compute.binary_length(table["bytes"]).to_numpy().astype(np.int64)
+        n = sizes - window + 1
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        hashes = fixed_runs(BYTE_VALUES[data], window)[np.repeat(np.cumsum(sizes) - sizes, n) + within]
+        bucket, doc_id, start = (np.repeat(table[c].to_numpy(), n) for c in ("bucket", "doc_id", "start"))
+        start = start + within
+        order = np.lexsort((start, doc_id, hashes))
+        hashes, bucket, doc_id, start = hashes[order], bucket[order], doc_id[order], start[order]
+        head = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        first = np.repeat(head, np.diff(np.append(head, len(hashes))))
+        # The first place of each bucket comes first, as the order is kept.
+        order = np.lexsort((first, bucket))
+        new = np.append(True, (bucket[order][1:] != bucket[order][:-1]) | (first[order][1:] != first[order][:-1]))
+        at = order[new]
+        at = at[(doc_id[at] != doc_id[first[at]]) | (start[at] != start[first[at]])]
+        return pa.table({"bucket": bucket[at], "hash": hashes[at].view(np.int64)})
 
     def cut(key: Key, table: pa.Table, lost: pa.Table) -> pa.Table:
         shard = _Shard(table, window)
@@ -181,7 +217,8 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
             "kept": pa.array([rest[a:b] for a, b in zip(kept[:-1], kept[1:], strict=True)], pa.binary()),
         })
 
-    dealt = deal(docs)
+    buckets = bucket_count(docs)
+    dealt = deal(docs, buckets=buckets)
     shards, everywhere, place = dealt.groupBy("bucket"), Window.partitionBy("hash"), F.struct("doc_id", "start")
     # A group has one row for each shard and surrounding, whatever the number of copies in it.
     shared = shards.applyInArrow(anchors, "bucket int, hash long")
@@ -191,13 +228,14 @@ def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFr
     )
     around = around.withColumns({
         "mixed": F.min("span").over(everywhere) != F.max("span").over(everywhere), "first": F.min(place).over(everywhere),
+        "n": F.count("*").over(everywhere),
     })
-    kind = F.when(F.col("mixed"), "mixed").when(place > F.col("first"), "anchor")
+    kind = F.when(F.col("mixed") & (F.col("n") > crowd), "crowded").when(F.col("mixed"), "mixed").when(place > F.col("first"), "anchor")
     settled = around.select("bucket", "hash", kind.alias("kind")).where("kind is not null").distinct()
-    single = shards.cogroup(settled.where("kind = 'mixed'").groupBy("bucket")).applyInArrow(
-        single_windows, "bucket int, hash long, doc_id long, start long"
+    open_ = shards.cogroup(settled.where("kind != 'anchor'").groupBy("bucket")).applyInArrow(
+        regions, "bucket int, hash long, doc_id long, start long, bytes binary"
     )
-    single = single.withColumn("first", F.min(place).over(everywhere)).where(place > F.col("first"))
+    single = open_.groupBy(F.pmod(F.xxhash64("hash"), F.lit(buckets))).applyInArrow(later_windows, "bucket int, hash long")
     lost = settled.where("kind = 'anchor'").union(single.select("bucket", "hash", F.lit("window")))
     return shards.cogroup(lost.groupBy("bucket")).applyInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"

@@ -45,12 +45,12 @@ def brute_force(rows, k):
     return sorted(out, key=str)
 
 
-@pytest.mark.parametrize("window", [100, 31])
-def test_equals_brute_force(spark, window):
+@pytest.mark.parametrize("window, crowd", [(100, 10_000), (31, 10_000), (31, 1)])
+def test_equals_brute_force(spark, window, crowd):
     texts = [*repeating_texts(), "z" * 500, "x" + "z" * 300, "ab" * 200]
     ids = [None if k % 11 == 10 else k - k % 13 // 12 for k in range(len(texts))]
     for case in (list(range(len(texts))), ids):
-        rows = remove_repeated_bytes(documents(spark, texts, case), window).collect()
+        rows = remove_repeated_bytes(documents(spark, texts, case), window, crowd).collect()
         found = sorted([(r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows], key=str)
         assert found == brute_force(list(zip(case, texts, strict=True)), window)
 
