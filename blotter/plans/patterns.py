@@ -57,6 +57,30 @@ def association_rules(
     )
 
 
+def set_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """Rules X => Y with any number of items on both sides, from frequent ``itemsets`` (sorted
+    items, freq, support) that hold all their own parts.
+
+    Every itemset is parted in each possible way, numbered by the bits of X. It has at most one
+    item for each column of the transactions, which bounds the number of ways.
+    """
+    ways = F.expr("explode(sequence(1L, shiftleft(1L, size(items)) - 2))")
+    side = lambda bit: F.expr(f"filter(items, (x, k) -> (shiftright(mask, k) & 1) = {bit})")
+    parted = itemsets.where(F.size("items") > 1).select("items", "freq", "support", ways.alias("mask"))
+    parted = parted.select(side(1).alias("antecedent"), side(0).alias("consequent"), "freq", "support")
+    known = lambda name, **columns: itemsets.select(F.col("items").alias(name), *[F.col(c).alias(new) for new, c in columns.items()])
+    sure = parted.join(known("antecedent", x_freq="freq"), "antecedent").withColumn("confidence", F.col("freq") / F.col("x_freq"))
+    sure = sure.where(F.col("confidence") >= min_confidence).join(known("consequent", y_support="support"), "consequent")
+    return sure.select("antecedent", "consequent", "support", "confidence", (F.col("confidence") / F.col("y_support")).alias("lift"))
+
+
+def attribute_set_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.01, min_confidence: float = 0.3
+) -> DataFrame:
+    """Which combinations of place, time, offense group and severity imply which others."""
+    return set_rules(cut_lineage(frequent_itemsets(spark, data_dir, min_support), "itemsets"), min_confidence)
+
+
 _ITEMS_SQL = ", ".join(f"'{c}=' || CAST({c} AS VARCHAR)" for c in ITEM_COLUMNS)
 
 FREQUENT_ITEMSETS_SQL = f"""
@@ -79,3 +103,12 @@ FROM f z JOIN f x ON len(z.items) = len(x.items) + 1 AND list_has_all(z.items, x
 JOIN f y ON len(y.items) = 1 AND y.items[1] = list_filter(z.items, lambda e: NOT list_contains(x.items, e))[1]
 WHERE z.freq / x.freq >= 0.3
 """
+
+ATTRIBUTE_SET_RULES_SQL = f"""
+WITH f AS ({FREQUENT_ITEMSETS_SQL.replace("0.05", "0.01")})
+SELECT x.items AS antecedent, y.items AS consequent, z.support AS support, z.freq / x.freq AS confidence,
+       (z.freq / x.freq) / y.support AS lift
+FROM f z JOIN f x ON len(z.items) > len(x.items) AND list_has_all(z.items, x.items)
+JOIN f y ON y.items = list_filter(z.items, lambda e: NOT list_contains(x.items, e))
+WHERE z.freq / x.freq >= 0.3
+"""
