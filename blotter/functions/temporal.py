@@ -80,6 +80,12 @@ def event_time(occurred="occurred_on_date") -> Column:
     return F.to_timestamp(text, "yyyy-MM-dd HH:mm:ssX")
 
 
+def valid_event_time(occurred="occurred_on_date") -> Column:
+    """The event time as in :func:`event_time`, but null where the text is no time."""
+    text = F.concat(F.substring(_c(occurred), 1, 19), F.lit("Z"))
+    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ssX"))
+
+
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, independent of the session's time zone."""
     days = F.floor(F.unix_seconds(_c(ts)) / F.lit(86400)).cast("int")

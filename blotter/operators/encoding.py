@@ -7,11 +7,12 @@ been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from blotter.operators.lookup import BROADCAST_ROW_LIMIT
+from blotter.session import cut_lineage
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -27,24 +28,34 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return _long_values(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("records"))
 
 
+def _ranked(counts: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Add the 0-based rank of each value within its column.
+
+    Values are dealt to tasks by range and numbered there; each task's numbers start behind
+    the values of the ranges before it. So no task sees all values of a column.
+    """
+    dealt = cut_lineage(counts.repartitionByRange("column_name", *order).withColumn("range", F.spark_partition_id()), "values")
+    sizes = dealt.groupBy("column_name", "range").agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("column_name", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("column_name", "range").orderBy(*order))
+    # A row for each column and task.
+    numbered = dealt.withColumn("place", place).join(F.broadcast(starts), ["column_name", "range"])
+    return numbered.withColumn(name, (F.col("start") + F.col("place") - 1).cast("int"))
+
+
 def ordinal_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, code, records): code is the 0-based rank of the value among the
     column's distinct non-null values in ascending binary text order."""
     counts = value_counts(df, columns).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy("value")
-    return counts.select(
-        "column_name", "value", (F.row_number().over(w) - 1).cast("int").alias("code"), "records"
-    )
+    return _ranked(counts, [F.col("value")], "code").select("column_name", "value", "code", "records")
 
 
 def frequency_dictionary(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value, records, index): index 0 is the commonest value, ties broken by
     value in ascending binary text order."""
     counts = value_counts(df, columns).where(F.col("value").isNotNull())
-    w = Window.partitionBy("column_name").orderBy(F.desc("records"), "value")
-    return counts.select(
-        "column_name", "value", "records", (F.row_number().over(w) - 1).cast("int").alias("index")
-    )
+    return _ranked(counts, [F.desc("records"), F.col("value")], "index").select("column_name", "value", "records", "index")
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

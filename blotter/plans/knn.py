@@ -18,6 +18,7 @@ from blotter.functions.draws import md5_draw
 from blotter.operators import encoding, metrics, splitting
 from blotter.operators import frames as fr
 from blotter.operators.neighbors import approximate_neighbors, jaccard_predict, nearest_neighbors, vote, with_row_id
+from blotter.operators.shared_values import neighbours_by_shared_values
 from blotter.plans.evaluation import _per_class_sql
 from blotter.plans.explore import CRIME_TYPE_CASE_SQL, GEO_SQL, RECORDS_SQL
 from blotter.plans.profiling import SEVERITY_FRAME_SQL, _crime_type_frame_sql
@@ -185,6 +186,25 @@ def crime_type_knn_haversine(spark: SparkSession, data_dir: str, k: int = 40, ma
     return test.join(answers, ["lat", "lon"], "left").select("incident_number", "offense_code", "label", "prediction", "radius_m")
 
 
+def crime_type_knn_one_hot(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
+    """Crime type by the training records that share most of a record's district, area, street,
+    year, month, weekday and hour. Streets and areas are names here: their order plays no role.
+
+    ``knn_report`` gives accuracy and weighted F1 of the result.
+    """
+    columns = FEATURE_SETS["address_time"]
+    frame = cut_lineage(fr.crime_type_frame(read_feed(spark, data_dir), keep_ids=True))
+    frame = cut_lineage(splitting.exact_split(frame, 42, 0.1))
+    test = frame.where(F.col("split") == "test")
+    asked = with_row_id(test.select(*columns).distinct(), "qid")
+    near = neighbours_by_shared_values(asked, frame.where(F.col("split") == "train"), columns, k)
+    best = metrics.most_common_label(near, ["qid"], "label", "n").withColumnRenamed("label", "prediction")
+    answers = asked.join(best, "qid", "left").drop("qid")
+    return test.join(answers, columns).select(
+        "incident_number", "offense_code", "label", "prediction", F.coalesce("neighbors", F.lit(0)).cast("long").alias("neighbors"), F.col("distance").alias("max_distance")
+    )
+
+
 def knn_neighbors(spark: SparkSession, data_dir: str, k: int = 40) -> DataFrame:
     """The 40 nearest training records (Manhattan, ties included) of each test record."""
     split = crime_type_split(spark, data_dir)
@@ -596,3 +616,19 @@ v AS (SELECT k.rid, incident_number, offense_code, label, near, radius_m, count(
 b AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY votes DESC, near COLLATE "C") AS place FROM v)
 SELECT incident_number, offense_code, label, near AS prediction, radius_m FROM b WHERE place = 1
 """
+
+
+# Brute force over all pairs of test and training records.
+CRIME_TYPE_KNN_ONE_HOT_SQL = f"""
+WITH f AS (SELECT row_number() OVER () AS rid, * FROM ({_ids_frame_sql("crime_type")})),
+s AS ({_exact_split_sql()}),
+p AS (SELECT a.rid, a.incident_number, a.offense_code, a.label, b.label AS near,
+             {" + ".join(f"CAST(a.{c} = b.{c} AS INTEGER)" for c in FEATURE_SETS["address_time"])} AS shared
+      FROM s a, s b WHERE a.is_test AND NOT b.is_test),
+r AS (SELECT *, rank() OVER (PARTITION BY rid ORDER BY shared DESC) AS place FROM p),
+v AS (SELECT rid, incident_number, offense_code, label, near, count(*) AS votes, min(shared) AS least FROM r WHERE place <= 40 GROUP BY ALL),
+b AS (SELECT *, sum(votes) OVER w AS neighbors, min(least) OVER w AS farthest,
+             row_number() OVER (PARTITION BY rid ORDER BY votes DESC, near COLLATE "C") AS best FROM v WINDOW w AS (PARTITION BY rid))
+SELECT incident_number, offense_code, label, near AS prediction, CAST(neighbors AS BIGINT) AS neighbors,
+       1 - farthest / (14 - farthest) AS max_distance FROM b WHERE best = 1
+"""
