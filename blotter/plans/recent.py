@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from blotter.functions import labels, temporal
@@ -70,7 +71,7 @@ SELECT make_date(m // 12, m % 12 + 1, 1) AS month, reported, expected, reported
 """
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _chance_to_reach(count: pd.Series, mean: pd.Series) -> pd.Series:
     """Probability that a Poisson variable reaches a count above its mean."""
     n, m = count.to_numpy(float), mean.to_numpy(float)
