@@ -44,3 +44,15 @@ def test_equal_rows_stay_together(spark):
     tree = cut_boxes(rows, ["a", "b"], "tid", 10)
     assert tree.measure(tree.assign(rows)).count() == 1
     assert tree.measure(tree.assign(rows.limit(0))).count() == 0 and cut_boxes(rows.limit(0), ["a", "b"], "tid", 10).cuts == {}
+
+
+def test_far_queries_of_one_run_find_their_own_boxes(spark):
+    rows = _table(spark, 1000)
+    tree = cut_boxes(rows, ["a", "b", "c"], "tid", 50)
+    boxes = tree.measure(tree.assign(rows))
+    # Made-up queries in one run: two far corners, and one without a place.
+    asked = [(1, 0.0, 0.0, 0.0, 20.0), (2, float("nan"), 5.0, 5.0, 20.0), (3, 100.0, 100.0, 100.0, 30.0)]
+    queries = spark.createDataFrame(asked, "qid long, a double, b double, c double, radius double").coalesce(1)
+    found = {(r.qid, r.box) for r in box_distances(queries, boxes, ["a", "b", "c"], "euclidean", 10).collect()}
+    near = lambda r, q: sum(max(lo - x, x - hi, 0) ** 2 for lo, hi, x in zip(r.low, r.high, q[1:4])) ** 0.5 <= q[4]
+    assert found == {(q[0], r.box) for r in boxes.collect() for q in (asked[0], asked[2]) if near(r, q)}

@@ -124,3 +124,10 @@ def test_lsh_neighbours_are_true_distances_with_good_recall(spark):
         hits += len(truth & found.get(q, set()))
         total += len(truth)
     assert hits / total > 0.8
+
+
+def test_search_keeps_its_tasks(spark):
+    """Small tables with much work aren't joined into few tasks."""
+    rows = spark.range(500).select(F.col("id").alias("tid"), F.col("id").alias("qid"), F.rand(1).alias("a"))
+    plan = nb.nearest_neighbors(rows, rows, ["a"], 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") >= 2
