@@ -74,7 +74,7 @@ def incident_stream_dedup(
     survives restarts; returns the table once the available input is read."""
     output = output or scratch_path(spark, "deduplicated-feed")
     checkpoint = checkpoint or scratch_path(spark, "deduplicated-feed-checkpoint")
-    run_to_end(start_dedup(feed_stream(spark, feed_glob(data_dir), files_per_batch=1), output, checkpoint))
+    run_to_end(start_dedup(feed_stream(spark, feed_glob(data_dir)), output, checkpoint))
     return read_known(spark, output).select(*FEED_COLUMNS)
 
 

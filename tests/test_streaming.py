@@ -59,3 +59,18 @@ def test_rows_without_a_part_are_scored(spark, sf0001):
     unknown = complete.where("ucr_part is null")
     assert unknown.count() > 0 and unknown.where("predicted_part is null").isEmpty()
     assert complete.where("predicted_part is null").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "run, output, table",
+    [
+        (dedup.incident_stream_dedup, "output", "."),
+    ],
+)
+def test_backlog_is_compared_once(spark, sf0001, tmp_dir, run, output, table):
+    # File by file, the stored rows would be read again for each file.
+    feed = spark.read.schema(FEED_SCHEMA).parquet(os.path.join(sf0001, "incident_reports.parquet"))
+    feed.repartition(3).write.parquet(f"{tmp_dir}/feed/incident_reports.parquet")
+    more = {"checkpoint": f"{tmp_dir}/checkpoint"} if output == "output" else {}
+    assert run(spark, f"{tmp_dir}/feed", **{output: f"{tmp_dir}/out"}, **more).count() > 0
+    assert [x for x in os.listdir(f"{tmp_dir}/out/{table}") if x.startswith("batch=")] == ["batch=0"]
