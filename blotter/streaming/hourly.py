@@ -50,7 +50,7 @@ def read_counts(spark: SparkSession, work: str) -> DataFrame:
 def stream_district_hourly_counts(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Run the hourly count stream over the available feed and return the counts table."""
     work = work or scratch_path(spark, "hourly-counts")
-    run_to_end(start_hourly_counts(feed_stream(spark, feed_glob(data_dir), files_per_batch=1), work))
+    run_to_end(start_hourly_counts(feed_stream(spark, feed_glob(data_dir)), work))
     return read_counts(spark, work)
 
 

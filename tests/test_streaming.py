@@ -65,6 +65,7 @@ def test_rows_without_a_part_are_scored(spark, sf0001):
     "run, output, table",
     [
         (dedup.incident_stream_dedup, "output", "."),
+        (hourly.stream_district_hourly_counts, "work", "counts"),
     ],
 )
 def test_backlog_is_compared_once(spark, sf0001, tmp_dir, run, output, table):
