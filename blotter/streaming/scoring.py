@@ -101,7 +101,7 @@ def stream_severity_scoring(spark: SparkSession, data_dir: str, work: str | None
     return the output table of rows with their predicted part."""
     work = work or scratch_path(spark, "severity-scoring")
     model_dir = train_and_store(spark, data_dir, f"{work}/model")
-    run_to_end(start_scoring(feed_stream(spark, feed_glob(data_dir), files_per_batch=1), model_dir, work))
+    run_to_end(start_scoring(feed_stream(spark, feed_glob(data_dir)), model_dir, work))
     # A new schema: StructType.add would change the shared feed schema in place.
     schema = T.StructType(FEED_SCHEMA.fields + [T.StructField("predicted_part", T.StringType())])
     return spark.read.schema(schema).parquet(f"{work}/scored")

@@ -66,6 +66,7 @@ def test_rows_without_a_part_are_scored(spark, sf0001):
     [
         (dedup.incident_stream_dedup, "output", "."),
         (hourly.stream_district_hourly_counts, "work", "counts"),
+        (scoring.stream_severity_scoring, "work", "scored"),
     ],
 )
 def test_backlog_is_compared_once(spark, sf0001, tmp_dir, run, output, table):
