@@ -1,13 +1,17 @@
 """Association mining over the categorical severity table.
 
 Each transaction is one row of the transaction table, as the set of items
-``column=value`` of its categorical columns. Frequent itemsets and rules come from
-MLlib's parallel FP-growth, which builds conditional trees per item group on the
-executors.
+``column=value`` of its categorical columns. Frequent itemsets are grown item by item, as in
+FP-growth: beside each itemset stand the items that may still follow it, once for all
+transactions in which they are equal. These rows are spread over all tasks, and their number
+depends on how many different transactions there are, not on how often each occurs.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +32,34 @@ def basket(rows: DataFrame, columns=ITEM_COLUMNS) -> DataFrame:
     return rows.select(F.filter(items, lambda x: x.isNotNull()).alias("items"))
 
 
+def grow_itemsets(baskets: DataFrame, least: int) -> DataFrame:
+    """(items, freq) of every itemset that at least ``least`` of the ``baskets`` hold, items sorted.
+
+    No basket may hold an item twice.
+    """
+    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+    common = [r["item"] for r in counts.collect()]  # few: each is in ``least`` baskets
+    rest = F.array_sort(F.filter("items", lambda item: item.isin(common))).alias("rest")
+    rows = baskets.select(F.array().cast("array<string>").alias("items"), rest).groupBy("items", "rest").agg(F.count("*").alias("freq"))
+    levels = []
+    while True:
+        longer = rows.select("items", "rest", "freq", F.posexplode("rest").alias("at", "item"))
+        longer = longer.select(F.array_append("items", F.col("item")).alias("items"), F.expr("slice(rest, at + 2, size(rest))").alias("rest"), "freq")
+        longer = cut_lineage(longer.groupBy("items", "rest").agg(F.sum("freq").alias("freq")), "grown")
+        levels.append(cut_lineage(longer.groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= least), "itemsets"))
+        if levels[-1].isEmpty():
+            return reduce(DataFrame.unionByName, levels)
+        rows = longer.where(F.size("rest") > 0).join(levels[-1].select("items"), "items")
+
+
+def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
+    """Attribute combinations present in at least ``min_support`` of the transactions."""
+    baskets = cut_lineage(basket(transactions(read_feed(spark, data_dir))), "baskets")
+    n = baskets.count()
+    found = grow_itemsets(baskets, max(1, math.ceil(min_support * n)))
+    return found.select("items", "freq", (F.col("freq") / F.lit(n)).alias("support"))
+
+
 def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
     baskets = cut_lineage(basket(transactions(read_feed(spark, data_dir))), "baskets")
     n = baskets.count()
@@ -35,14 +67,6 @@ def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidenc
     return model, n, baskets
 
 
-def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0.05) -> DataFrame:
-    """Attribute combinations present in at least ``min_support`` of the transactions."""
-    model, n, _ = _model(spark, data_dir, min_support, 0.3)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.col("freq").cast("long"), (F.col("freq") / F.lit(n)).alias("support")
-    )
-
-
 def association_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.05, min_confidence: float = 0.3
 ) -> DataFrame:
