@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,25 +59,12 @@ def frequent_itemsets(spark: SparkSession, data_dir: str, min_support: float = 0
     return found.select("items", "freq", (F.col("freq") / F.lit(n)).alias("support"))
 
 
-def _model(spark: SparkSession, data_dir: str, min_support: float, min_confidence: float):
-    baskets = cut_lineage(basket(transactions(read_feed(spark, data_dir))), "baskets")
-    n = baskets.count()
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    return model, n, baskets
-
-
 def association_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.05, min_confidence: float = 0.3
 ) -> DataFrame:
     """Rules X => y between frequent combinations, with confidence, lift and support."""
-    model, _, _ = _model(spark, data_dir, min_support, min_confidence)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
-        "confidence",
-        "lift",
-        "support",
-    )
+    rules = set_rules(frequent_itemsets(spark, data_dir, min_support), min_confidence).where(F.size("consequent") == 1)
+    return rules.select("antecedent", F.col("consequent")[0].alias("consequent"), "confidence", "lift", "support")
 
 
 def set_rules(itemsets: DataFrame, min_confidence: float) -> DataFrame:
