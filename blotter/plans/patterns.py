@@ -88,7 +88,7 @@ def attribute_set_rules(
     spark: SparkSession, data_dir: str, min_support: float = 0.01, min_confidence: float = 0.3
 ) -> DataFrame:
     """Which combinations of place, time, offense group and severity imply which others."""
-    return set_rules(cut_lineage(frequent_itemsets(spark, data_dir, min_support), "itemsets"), min_confidence)
+    return set_rules(frequent_itemsets(spark, data_dir, min_support), min_confidence)
 
 
 _ITEMS_SQL = ", ".join(f"'{c}=' || CAST({c} AS VARCHAR)" for c in ITEM_COLUMNS)
