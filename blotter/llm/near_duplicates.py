@@ -122,24 +122,29 @@ def _similar(pairs: pa.RecordBatch) -> list[bool]:
     return keep
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node points to one other at most, and to none if it is pointed to."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("out")).union(edges.select("b", F.lit(0)))
+    both = ends.groupBy("node").agg(F.sum("out").alias("out"), F.min("out").alias("least"))
+    return both.where((F.col("out") > 1) | ((F.col("out") == 1) & (F.col("least") == 0))).isEmpty()
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, label) of every node of an edge table (a, b): the smallest node it is linked to.
 
     Edges are turned towards the smallest neighbour, of larger and of smaller nodes in turn,
     until each component is a star around its smallest node. Each turn is stored.
     """
-    edges, last = edges.where("a != b"), None
-    while True:
+    edges, done = edges.where("a != b"), False
+    while not done:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
         edges = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
         turned = edges.join(least, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("m").alias("b"))
         edges = cut_lineage(turned.where("a != b").distinct(), "links")
-        state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == last:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
-        last = state
+        done = _are_stars(edges)
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
 def _id() -> Column:
@@ -163,7 +168,7 @@ def _classes(docs: DataFrame) -> DataFrame:
     # One row of each text that is in a group; the doc_id spreads the copies of a text.
     picks = nodes.join(spots.select("node").distinct(), "node")
     texts = cut_lineage(rows.join(picks, ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]), "texts")
-    labels, links, leaders = spark.createDataFrame([], "node long, label long"), None, 1
+    labels, leaders = spark.createDataFrame([], "node long, label long"), 1
     while not spots.isEmpty():
         tagged = spots.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         turn = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
@@ -174,13 +179,13 @@ def _classes(docs: DataFrame) -> DataFrame:
         found = cut_lineage(
             compared.select("node", "leader", "text", "leader_text").mapInArrow(_overlap, "node long, leader long"), "pairs"
         )
-        links = found if links is None else links.union(found)
-        labels = connected(links.toDF("a", "b"))
+        if not found.isEmpty():  # the classes so far stand for the links that made them
+            labels = connected(labels.union(found).toDF("a", "b"))
         # A leader has met its whole group; the rest goes on where two classes are left.
         rest = tagged.select("bucket", "node").join(chosen, (F.col("node") == F.col("leader")) & (tagged["bucket"] == chosen["bucket"]), "left_anti")
         rest = rest.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
         spots = cut_lineage(rest.join(several(rest, "label"), "bucket").select("node", "bucket"), "groups")
-        leaders *= 2
+        leaders *= 4
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 
 

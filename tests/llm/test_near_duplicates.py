@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 
+from blotter.llm import near_duplicates
 from blotter.llm.near_duplicates import connected, near_duplicate_classes, signatures
 from tests.llm.rows import documents
 
@@ -67,6 +68,15 @@ def test_components(spark):
     assert out == {**{k: 0 for k in range(1, 31)}, 95: 90, 100: 90, 60: 50}
 
 
+def test_stars_are_stored_once(spark, monkeypatch):
+    stored, cut = [], near_duplicates.cut_lineage
+    monkeypatch.setattr(near_duplicates, "cut_lineage", lambda df, name: (stored.append(name), cut(df, name))[1])
+    edges = [(k, 0) for k in range(1, 9)] + [(20, 10)]
+    out = {r.node: r.label for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert out == {**dict.fromkeys(range(1, 9), 0), 20: 10}
+    assert stored == ["links"]
+
+
 def test_ids_and_empty_table(spark):
     docs = documents(spark, ["a b c d e f", "x", "a b c d e f", "y"], ids=[None, None, 5, 3])
     rows = {(r.doc_id, r.class_id) for r in near_duplicate_classes(docs).collect()}
