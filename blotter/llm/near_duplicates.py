@@ -8,8 +8,10 @@ probability of the bags' weighted Jaccard similarity. Points later than every re
 first are never drawn, which ends long documents after about one point for each shingle.
 
 Documents that agree in a whole band of registers are candidates. Within such a group they
-are compared with a few leaders and not with each other, and only across classes that aren't
-linked yet; more leaders follow until no group is left with two classes.
+are compared with a leader and not with each other. Those in groups that still hold two classes
+are grouped anew, by their rarest shingles, so that a document which differs from a large class
+in much of its text needn't be compared with all of it. More leaders follow, only across classes
+that aren't linked yet, until no group is left with two.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 
 from blotter.llm.buckets import new_names
 from blotter.llm.hashing import mix, run_hashes, prefix_sums, slices, text_bytes, word_hashes
+from blotter.llm.skew import join_groups
 from blotter.llm.text_scores import LOWER
 from blotter.session import cut_lineage
 
@@ -155,36 +158,104 @@ def _node() -> Column:
     return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def _items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, bucket, size) for every shingle of each text, with the number of its shingles.
+
+    A shingle that occurs again is a bucket of its own, so the buckets that two texts share
+    are as many as their bags have in common.
+    """
+    for batch in batches:
+        _, offsets = text_bytes(batch["text"])
+        for row, end in slices(offsets, SLICE_BYTES):
+            rows, items = shingles(batch["text"].slice(row, end - row))
+            order = np.lexsort((items, rows))
+            rows, items = rows[order], items[order]
+            new = np.ones(len(rows), bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (items[1:] != items[:-1])
+            at = np.flatnonzero(new)
+            again = np.arange(len(rows)) - np.repeat(at, np.diff(np.append(at, len(rows))))
+            bucket = mix(items + again.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+            size = np.bincount(rows, minlength=end - row)[rows]
+            nodes = batch["node"].to_numpy()[row:end][rows]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(bucket), pa.array(size)], ["node", "bucket", "size"])
+
+
+def _rare_groups(texts: DataFrame) -> DataFrame:
+    """(bucket, node, room, size): texts grouped by their rarest shingles.
+
+    Similar texts have SIMILARITY of the larger one's shingles in common. So if each text leaves
+    out a little less than that share, its most frequent ones, they still meet in one of the rest.
+    A text that differs from all others in more shingles is in no group. ``room`` is the number
+    of a text's shared shingles that are no rarer than the group's: two texts that meet here
+    first have no more than that in common.
+    """
+    items = cut_lineage(texts.select("node", "text").mapInArrow(_items, "node long, bucket long, size long"), "items")
+    shared = cut_lineage(items.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "bucket"))
+    # A hair less, so that rounding can't leave out one more.
+    left_out = F.ceil(F.col("size") * SIMILARITY - 1e-6) - 1
+    met = join_groups(items, shared, "bucket", "node", items.count()).withColumn("room", turn)
+    return met.where(F.col("room") > left_out).select("bucket", "node", "room", "size")
+
+
+def _several(table: DataFrame, value: str) -> DataFrame:
+    """Buckets with more than one ``value``."""
+    return table.groupBy("bucket").agg(F.min(value).alias("low"), F.max(value).alias("high")).where("low != high").select("bucket")
+
+
+def _tagged(spots: DataFrame, labels: DataFrame) -> DataFrame:
+    return spots.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+
+
+def _unsettled(spots: DataFrame, labels: DataFrame) -> DataFrame:
+    """The groups that hold two classes or more."""
+    tagged = _tagged(spots, labels)
+    return cut_lineage(tagged.join(_several(tagged, "label"), "bucket").select("bucket", "node", "room", "size"), "groups")
+
+
+def _meet(spots: DataFrame, labels: DataFrame, texts: DataFrame, leaders: int, central: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Compare each group with ``leaders`` of its texts; the groups still to compare, and the new labels.
+
+    ``central`` leaders have most in common with the others, and link many of them. Else they come
+    from the group's smallest classes: once these have met all others, only the largest class is
+    left, which needs no comparing.
+    """
+    tagged = _tagged(spots, labels).withColumn("n", F.count("*").over(Window.partitionBy("bucket", "label")))
+    turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc(F.col("room") / F.greatest("size", F.lit(1))) if central else "n", "node"))
+    chosen = tagged.withColumn("turn", turn).where(F.col("turn") <= leaders)
+    chosen = cut_lineage(chosen.select("bucket", *[F.col(c).alias(f"leader_{c}") for c in ("node", "label", "room", "size")]), "leaders")
+    needed = (F.col("size") + F.col("leader_size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    pairs = tagged.join(chosen, "bucket").where((F.col("label") != F.col("leader_label")) & (F.least("room", "leader_room") >= needed))
+    pairs = pairs.select(F.least("node", "leader_node").alias("node"), F.greatest("node", "leader_node").alias("leader")).distinct()
+    compared = pairs.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
+    found = cut_lineage(
+        compared.select("node", "leader", "text", "leader_text").mapInArrow(_overlap, "node long, leader long"), "pairs"
+    )
+    if not found.isEmpty():  # the classes so far stand for the links that made them
+        labels = connected(labels.union(found).toDF("a", "b"))
+    # A leader has met its whole group; the rest goes on where two classes are left.
+    rest = spots.join(chosen.select("bucket", F.col("leader_node").alias("node")), ["bucket", "node"], "left_anti")
+    return _unsettled(rest, labels), labels
+
+
 def _classes(docs: DataFrame) -> DataFrame:
     """(node, doc_id, label) of each distinct text: its hash, smallest doc_id and class."""
     spark = docs.sparkSession
     rows = docs.select(_id().alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), _node().alias("node"))
     nodes = rows.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     spots = cut_lineage(rows.select("node", "text").mapInArrow(_bands, "node long, bucket long").distinct(), "bands")
-    several = lambda table, value: (
-        table.groupBy("bucket").agg(F.min(value).alias("low"), F.max(value).alias("high")).where("low != high").select("bucket")
-    )
-    spots = cut_lineage(spots.join(several(spots, "node"), "bucket"), "groups")
+    spots = cut_lineage(spots.join(_several(spots, "node"), "bucket"), "groups")
     # One row of each text that is in a group; the doc_id spreads the copies of a text.
     picks = nodes.join(spots.select("node").distinct(), "node")
     texts = cut_lineage(rows.join(picks, ["doc_id", "node"]).select("node", "text").dropDuplicates(["node"]), "texts")
-    labels, leaders = spark.createDataFrame([], "node long, label long"), 1
+    labels = spark.createDataFrame([], "node long, label long")
+    spots, labels = _meet(spots.withColumns({"room": F.lit(0), "size": F.lit(0)}), labels, texts, 1)
+    if not spots.isEmpty():
+        texts = cut_lineage(texts.join(spots.select("node").distinct(), "node"), "texts")
+        spots, labels = _meet(_unsettled(_rare_groups(texts), labels), labels, texts, 4, central=True)
+    leaders = 16
     while not spots.isEmpty():
-        tagged = spots.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        chosen = tagged.withColumn("turn", turn).where(F.col("turn") <= leaders)
-        chosen = chosen.select("bucket", F.col("node").alias("leader"), F.col("label").alias("leader_label"))
-        pairs = tagged.join(chosen, "bucket").where("label != leader_label").select("node", "leader").distinct()
-        compared = pairs.join(texts, "node").join(texts.toDF("leader", "leader_text"), "leader")
-        found = cut_lineage(
-            compared.select("node", "leader", "text", "leader_text").mapInArrow(_overlap, "node long, leader long"), "pairs"
-        )
-        if not found.isEmpty():  # the classes so far stand for the links that made them
-            labels = connected(labels.union(found).toDF("a", "b"))
-        # A leader has met its whole group; the rest goes on where two classes are left.
-        rest = tagged.select("bucket", "node").join(chosen, (F.col("node") == F.col("leader")) & (tagged["bucket"] == chosen["bucket"]), "left_anti")
-        rest = rest.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("label"))
-        spots = cut_lineage(rest.join(several(rest, "label"), "bucket").select("node", "bucket"), "groups")
+        spots, labels = _meet(spots, labels, texts, leaders)
         leaders *= 4
     return nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
 

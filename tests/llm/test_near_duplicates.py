@@ -50,6 +50,27 @@ def test_equals_comparing_all_pairs(spark):
     assert [r.class_id for r in sorted(rows, key=lambda r: r.doc_id)] == brute_force(texts)
 
 
+def test_texts_apart_from_a_large_class_are_not_compared_with_all_of_it(spark, monkeypatch):
+    rng = random.Random(5)
+    base, texts = [f"w{k}" for k in range(100)], []
+    for k in range(120):  # one changed word keeps a copy alike, four far apart don't
+        copy = list(base)
+        for at in [rng.randrange(100)] if k % 2 else range(rng.randrange(8, 20), 100, 22):
+            copy[at] = f"x{k}y{at}"
+        texts.append(" ".join(copy))
+    compared, overlap = spark.sparkContext.accumulator(0), near_duplicates._overlap
+
+    def counted(batches):
+        for batch in batches:
+            compared.add(batch.num_rows)
+            yield from overlap(iter([batch]))
+
+    monkeypatch.setattr(near_duplicates, "_overlap", counted)
+    rows = near_duplicate_classes(documents(spark, texts)).collect()
+    assert [r.class_id for r in sorted(rows, key=lambda r: r.doc_id)] == brute_force(texts)
+    assert compared.value < 12 * len(texts)
+
+
 def test_signature_estimates_weighted_similarity():
     rng = np.random.default_rng(4)
     agree = []
